@@ -22,7 +22,7 @@ IMAGE = ("archive", "image_pos")
 APPLIED_KINDS = ("dir", "file")
 # Image names that hold signatures or attestations rather than software.
 UNSCANNABLE_SUFFIXES = (".att", ".sig")
-# Package databases read from an image's final file table: (path, ecosystem).
+# Package databases read from an image's final file table (apk, then dpkg).
 APK_DB = "lib/apk/db/installed"
 DPKG_DB = "var/lib/dpkg/status"
 
@@ -35,6 +35,11 @@ def image_layers(layer_files: DataFrame) -> DataFrame:
             .select(*IMAGE, "layer_pos", "image_name", "layer_digest", "members", "bytes"))
 
 
+def image_names(layer_files: DataFrame) -> DataFrame:
+    """(archive, image_pos, image_name) once per image."""
+    return layer_files.groupBy(*IMAGE).agg(F.min("image_name").alias("image_name"))
+
+
 def scannable_images(layer_files: DataFrame) -> DataFrame:
     """Distinct images without signature or attestation entries, with a path-safe ``slug``.
 
