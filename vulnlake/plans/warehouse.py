@@ -108,7 +108,7 @@ def evolve_warehouse(spark: SparkSession, folder: str, root: str) -> DataFrame:
     ``added_columns``, ``dropped_columns`` and the ``rows`` now stored.
     """
     frames, meta = {}, []
-    for name in wh.SCHEMAS:
+    for name in wh.LAYOUT_TABLES:
         path = tables.table_path(folder, name)
         source = spark.read.parquet(path) if _exists(spark, path) else None
         frame, added, extra = changes.evolve_frame(source, name)
@@ -116,7 +116,7 @@ def evolve_warehouse(spark: SparkSession, folder: str, root: str) -> DataFrame:
         meta.append((name, source is None, added if source is not None else [], extra))
     wh.write_batch(spark, root, frames, replace=True)
     commits = wh.committed_batches(spark, root)
-    stored = _row_counts({n: wh.read_table(spark, root, n, commits) for n in wh.SCHEMAS}, "rows")
+    stored = _row_counts({n: wh.read_table(spark, root, n, commits) for n in wh.LAYOUT_TABLES}, "rows")
     info = spark.createDataFrame(meta, "table_name string, created boolean, added_columns array<string>, "
                                        "dropped_columns array<string>")
     return (info.join(stored, "table_name", "left")
