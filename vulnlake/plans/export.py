@@ -40,6 +40,22 @@ CSV_OPTIONS = {
 }
 
 
+def combine_findings(*findings: DataFrame) -> DataFrame:
+    """Findings of many artifacts as one table: duplicates kept, ``source_pos`` the input's position.
+
+    Inputs may differ in columns; a column missing from one input is null in
+    its rows.  Sorting by ``source_pos`` (then each input's own order
+    columns) gives the inputs back in the order they were passed.
+    """
+    if not findings:
+        raise ValueError("combine_findings needs at least one input")
+    out = None
+    for pos, df in enumerate(findings):
+        part = df.withColumn("source_pos", F.lit(pos))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
 def export_columns(findings: DataFrame) -> DataFrame:
     """The seven export fields under their output names; missing values become ''."""
     return findings.select(*[F.coalesce(F.col(col), F.lit("")).alias(key) for key, col in EXPORT_FIELDS])
