@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with reference SQL run in DuckDB over the same files."""
+"""Compare a Spark DataFrame with equivalent SQL run in DuckDB over the same files."""
 
 from __future__ import annotations
 

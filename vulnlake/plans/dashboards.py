@@ -1,4 +1,4 @@
-"""Dashboard jobs over a warehouse folder, with their reference SQL.
+"""Dashboard jobs over a warehouse folder, with their equivalent SQL.
 
 Each job takes a session and the folder holding the warehouse tables as
 ``<name>.parquet`` and returns the result DataFrame.  Each ``*_SQL`` constant

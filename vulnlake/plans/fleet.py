@@ -1,4 +1,4 @@
-"""Fleet analytics jobs over a warehouse folder, with reference SQL where the result is exact."""
+"""Fleet analytics jobs over a warehouse folder, with equivalent SQL where the result is exact."""
 
 from __future__ import annotations
 

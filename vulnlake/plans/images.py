@@ -1,6 +1,6 @@
-"""Jobs over image layer listings (``layer_files``), with their reference SQL.
+"""Jobs over image layer listings (``layer_files``), with their equivalent SQL.
 
-The reference SQL resolves member paths a second, independent way: it
+The equivalent SQL resolves member paths a second, independent way: it
 unnests the segments, keeps a running depth with a window sum, and keeps a
 segment only when no later ``..`` climbs below it.
 """

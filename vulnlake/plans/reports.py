@@ -1,6 +1,6 @@
-"""Jobs over landed scanner reports and run requests, with their reference SQL.
+"""Jobs over landed scanner reports and run requests, with their equivalent SQL.
 
-The reference SQL uses DuckDB's JSON functions over the same ``scan_reports``
+The equivalent SQL uses DuckDB's JSON functions over the same ``scan_reports``
 and ``run_requests`` tables.  A body counts as a report when it is valid JSON
 whose top level is an object.
 """

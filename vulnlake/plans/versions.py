@@ -1,4 +1,4 @@
-"""Version-listing jobs over a folder holding ``package_versions``, with reference SQL."""
+"""Version-listing jobs over a folder holding ``package_versions``, with equivalent SQL."""
 
 from __future__ import annotations
 
