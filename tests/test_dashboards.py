@@ -91,6 +91,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, name, job, sql):
+def test_matches_equivalent_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), folder, sql)

@@ -80,7 +80,7 @@ def test_rootfs_components(layers):
 @pytest.mark.parametrize("name", ["image_layers", "scannable_images", "unsafe_archive_members",
                                   "overlay_rootfs", "rootfs_components"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, name, scale):
+def test_matches_equivalent_sql(spark, data_dir, name, scale):
     folder = f"{data_dir}/{scale}"
     df = getattr(jobs, name)(spark, folder)
     n = assert_same_rows(df, folder, getattr(jobs, name.upper() + "_SQL"))

@@ -17,7 +17,7 @@ NOW = dt.datetime(2025, 1, 2, 3, 4, 5)
 @pytest.mark.parametrize("name", ["lookup_reports", "retention_candidates", "prune_package_versions",
                                   "package_config_fields", "image_build_times"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, name, scale):
+def test_matches_equivalent_sql(spark, data_dir, name, scale):
     folder = f"{data_dir}/{scale}"
     n = assert_same_rows(getattr(jobs, name)(spark, folder), folder, getattr(jobs, name.upper() + "_SQL"))
     assert n > 0
