@@ -24,10 +24,6 @@ from ..sources import warehouse as wh
 from .reports import instant_sql
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return wh._exists(spark, path)
-
-
 def scans_with_findings(spark: SparkSession, folder: str, ids=None) -> DataFrame:
     scans, vulns = tables.load_many(spark, folder, "scans", "vulnerabilities")
     return lookups.scans_with_findings(scans, vulns, ids)
@@ -110,7 +106,7 @@ def evolve_warehouse(spark: SparkSession, folder: str, root: str) -> DataFrame:
     frames, meta = {}, []
     for name in wh.LAYOUT_TABLES:
         path = tables.table_path(folder, name)
-        source = spark.read.parquet(path) if _exists(spark, path) else None
+        source = spark.read.parquet(path) if wh.path_exists(spark, path) else None
         frame, added, extra = changes.evolve_frame(source, name)
         frames[name] = frame if frame is not None else spark.createDataFrame([], wh.SCHEMAS[name])
         meta.append((name, source is None, added if source is not None else [], extra))
