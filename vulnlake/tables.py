@@ -4,12 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-WAREHOUSE_TABLES = ("packages", "scans", "vulnerabilities", "reports")
-INPUT_TABLES = (
-    "scan_reports", "run_requests", "package_versions", "sbom_documents", "advisories",
-    "image_inspections", "layer_files", "keep_policies",
-)
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
