@@ -93,9 +93,16 @@ def package_findings(packages: DataFrame, scans: DataFrame, vulns: DataFrame) ->
     sc = scans.select(F.col("id").alias("scan_id"), "package_id")
     fi = (vulns.where(F.col("severity").isin(HIGH, CRITICAL))
           .select("scan_id", F.col("id").alias("finding_id"), "severity"))
-    return (pk.join(sc, "package_id", "left")
-            .join(fi, "scan_id", "left")
-            .select("package_id", "package_name", "tag_category", "scan_id", "finding_id", "severity"))
+    runs = pk.join(sc, "package_id", "left")
+    cols = ("package_id", "package_name", "tag_category", "scan_id", "finding_id", "severity")
+    # The left join to findings is written as an inner join with the findings on the left, which adaptive
+    # execution can split when one scan holds a large share of them, plus the runs and scans that have no
+    # such finding (an anti join against the distinct scan ids, reduced map-side).
+    matched = fi.join(runs.where(F.col("scan_id").isNotNull()), "scan_id", "inner")
+    unmatched = (runs.join(fi.select("scan_id").distinct(), "scan_id", "left_anti")
+                 .select(*cols[:4], F.lit(None).cast("long").alias("finding_id"),
+                         F.lit(None).cast("string").alias("severity")))
+    return matched.select(*cols).unionByName(unmatched.select(*cols))
 
 
 def critical_high_by_package(packages: DataFrame, scans: DataFrame, vulns: DataFrame) -> DataFrame:
