@@ -69,7 +69,8 @@ def test_severity_buckets_add_up(small):
 
 
 def test_mark_latest_ties(spark):
-    scans = spark.createDataFrame([(1, 1, ts(1, 1, 0, 0)), (2, 1, ts(1, 1, 0, 0)), (3, 1, ts(1, 1, 0, 0) - dt.timedelta(1))],
+    scans = spark.createDataFrame([(1, 1, ts(1, 1, 0, 0)), (2, 1, ts(1, 1, 0, 0)),
+                                   (3, 1, ts(1, 1, 0, 0) - dt.timedelta(1))],
                                   "id long, package_id long, created_at timestamp")
     rows = {r["scan_id"]: r["is_latest"] for r in ops.mark_latest_scans(scans).collect()}
     assert rows == {1: True, 2: True, 3: False}
