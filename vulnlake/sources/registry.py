@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from ..operators.packages import LAYER_ROLES, package_layer_roles, platform_manifests
 from .archives import (INDEX_TYPE, PACKAGE_DB_SUFFIXES, TITLE_ANNOTATION, blob_path, index_descriptors,
-                       layer_files_of, read_archive_members, read_image_indexes)
+                       layer_files_of, read_archive_members, read_image_indexes, read_selected_members,
+                       sbom_documents_of)
 
 REGISTRY_INDEX_PATH = "index.json"
 REGISTRY_BLOBS_DIR = "blobs"
@@ -80,3 +81,16 @@ def registry_image_descriptors(members: DataFrame, architecture: str = DEFAULT_A
 def registry_layer_files(members: DataFrame, architecture: str = DEFAULT_ARCHITECTURE) -> DataFrame:
     """The ``layer_files`` table of the images of registry packages."""
     return layer_files_of(members, REGISTRY_BLOBS_DIR, registry_image_descriptors(members, architecture))
+
+
+def registry_sboms(members: DataFrame, architecture: str = DEFAULT_ARCHITECTURE) -> DataFrame:
+    """SBOM documents of registry packages: (archive, member_name, body, error).
+
+    The one-pass read expands the SBOM tar like any layer without keeping its
+    documents, so the blob its title names is read again, alone, from each
+    archive.
+    """
+    roles = registry_layer_roles(members, architecture).where(F.col("sbom_digest").isNotNull())
+    targets = roles.select(F.col("archive").alias("path"),
+                           F.array(blob_path(F.col("sbom_digest"), REGISTRY_BLOBS_DIR)).alias("names"))
+    return sbom_documents_of(read_selected_members(targets))
