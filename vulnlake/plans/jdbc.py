@@ -48,13 +48,14 @@ def import_warehouse(spark: SparkSession, url: str, properties: dict[str, str] |
     out = {}
     for name in PUBLISH_ORDER:
         table = f"{prefix}{name}"
+        # Positional access: some databases upper-case unquoted column names.
         bounds = spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {table}) b",
                                  properties=props).first()
-        if bounds is None or bounds["lo"] is None:
+        if bounds is None or bounds[0] is None:
             df = spark.read.jdbc(url, table, properties=props)
         else:
-            df = spark.read.jdbc(url, table, column="id", lowerBound=int(bounds["lo"]),
-                                 upperBound=int(bounds["hi"]) + 1, numPartitions=num_partitions,
+            df = spark.read.jdbc(url, table, column="id", lowerBound=int(bounds[0]),
+                                 upperBound=int(bounds[1]) + 1, numPartitions=num_partitions,
                                  properties=props)
         if name == "vulnerabilities":
             df = json_columns.from_relational(df)
