@@ -57,6 +57,7 @@ def import_warehouse(spark: SparkSession, url: str, properties: dict[str, str] |
             df = spark.read.jdbc(url, table, column="id", lowerBound=int(bounds[0]),
                                  upperBound=int(bounds[1]) + 1, numPartitions=num_partitions,
                                  properties=props)
+        df = df.toDF(*[c.lower() for c in df.columns])
         if name == "vulnerabilities":
             df = json_columns.from_relational(df)
         out[name] = df
