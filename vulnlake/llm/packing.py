@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -31,8 +32,8 @@ PLAIN_CHARS = "\t\n\r\x20-\x7e\xa0-ɏ"
 class WordTokenizer:
     """Ids of whole texts from a tokenizer that never joins words over white space.
 
-    Such a text is the sequence of its words, and most words repeat, so each is
-    encoded once.  Texts with characters for which that may not hold, or with a
+    Such a text is the sequence of its words, whatever their case, and most words
+    repeat, so each is encoded once.  Texts with characters for which that may not hold, or with a
     special token, go through the tokenizer whole.
     """
 
@@ -50,7 +51,7 @@ class WordTokenizer:
         """Ids as little-endian unsigned 32-bit integers."""
         if self.whole.search(text):
             return self._ids([text])[0]
-        words = text.split()
+        words = text.lower().split()
         known = self.known
         if len(known) > REMEMBERED_WORDS:
             known.clear()
@@ -60,7 +61,7 @@ class WordTokenizer:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, dtype="<u4").tobytes() for encoding in encodings]
+        return [struct.pack(f"<{len(encoding.ids)}I", *encoding.ids) for encoding in encodings]
 
 
 @lru_cache(maxsize=2)
