@@ -50,25 +50,26 @@ def test_semver_precedence_follows_the_specification(spark):
         assert got[bad]["error"] == "invalid version"
 
 
-def test_oldest_versions_keeps_lowest_n_minus_exclude(spark):
-    rows = [(1, "a", i, [t]) for i, t in enumerate(["2.1.0", "1.0.0", "2.0.0", "1.1.0", "1.2.0"])]
-    # An older listing of "a" must be ignored; "b" has a tag that is not a version;
-    # "c" has too few; "d" has an untagged version and a repeated listing row.
-    rows += [(0, "a", 0, ["0.0.1"])]
-    rows += [(2, "b", 0, ["1.0.0"]), (2, "b", 1, ["nightly"]), (2, "b", 2, ["1.1.0"]), (2, "b", 3, ["1.2.0"])]
-    rows += [(3, "c", 0, ["1.0.0"])]
-    rows += [(4, "d", 0, ["v0.3"]), (4, "d", 1, []), (4, "d", 2, ["0.1.0", "x"]), (4, "d", 2, ["0.1.0", "x"]),
-             (4, "d", 3, ["0.2.0"]), (4, "d", 4, ["0.3.0"])]
-    df = listing(spark, rows)
-    got = sorted((r["name"], r["rank"] or 0, r["version"] or "", r["error"] or "")
-                 for r in ops.oldest_versions(df, 4).collect())
-    assert got == [("a", 1, "1.0.0", ""), ("a", 2, "1.1.0", ""),
-                   ("b", 0, "", "invalid version"), ("c", 0, "", "too few versions"),
-                   ("d", 1, "0.1.0", ""), ("d", 2, "0.2.0", "")]
-    excl3 = sorted((r["name"], r["version"]) for r in ops.oldest_versions(df, 4, 3).collect() if r["error"] is None)
-    assert excl3 == [("a", "1.0.0"), ("d", "0.1.0")]
+def test_oldest_versions_retires_all_but_the_newest(spark):
+    rows = [(7, "tiles", k, [tag]) for k, tag in enumerate(["0.9.1", "0.10.0-rc.2", "v0.10.0", "0.9.12"])]
+    # An older capture does not count, a repeated row counts once, and untagged rows not at all.
+    rows += [(6, "tiles", 0, ["0.0.3"]), (7, "tiles", 3, ["0.9.12"]), (7, "tiles", 4, [])]
+    rows += [(8, "relay", 0, ["edge"]), (8, "relay", 1, ["3.1.4"])]
+    rows += [(9, "lamp", 0, ["5.0.0"]), (10, "bare", 0, []), (10, "bare", 1, [])]
+    got = sorted((r["name"], r["rank"] or 0, r["version"] or r["error"])
+                 for r in ops.oldest_versions(listing(spark, rows), 4, 1).collect())
+    assert got == [("bare", 0, "too few versions"), ("lamp", 0, "too few versions"), ("relay", 0, "invalid version"),
+                   ("tiles", 1, "0.9.1"), ("tiles", 2, "0.9.12"), ("tiles", 3, "0.10.0-rc.2")]
     with pytest.raises(ValueError):
-        ops.oldest_versions(df, 1)
+        ops.oldest_versions(listing(spark, rows), 2, 3)
+
+
+def test_long_numbers_keep_their_order_and_newlines_are_no_versions(spark):
+    long = "9" * 40
+    rows = [(1, "big", k, [tag]) for k, tag in enumerate([f"{long}.2.3", f"1{long}.0.0", "8.0.0", "1.2.3\n"])]
+    got = {r["tag"]: (r["rank"], r["canonical"]) for r in ops.rank_versions(listing(spark, rows)).collect()}
+    assert got == {"8.0.0": (1, "8.0.0"), f"{long}.2.3": (2, f"{long}.2.3"), f"1{long}.0.0": (3, f"1{long}.0.0"),
+                   "1.2.3\n": (None, None)}
 
 
 def test_versions_to_scan_uses_listing_order_of_newest_listing(spark):

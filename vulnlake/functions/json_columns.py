@@ -33,7 +33,7 @@ def to_relational(vulns: DataFrame) -> DataFrame:
     out = []
     for name in vulns.columns:
         if name in JSON_COLUMNS:
-            out.append(F.to_json(F.col(name)).alias(JSON_COLUMNS[name][0]))
+            out.append(F.to_json(F.col(name), {"ignoreNullFields": "false"}).alias(JSON_COLUMNS[name][0]))
         elif name == "layer":
             out.extend(F.col("layer")[field].alias(col) for field, col in LAYER_COLUMNS)
         else:

@@ -93,24 +93,24 @@ def oldest_versions(versions: DataFrame, n: int, exclude: int = 2) -> DataFrame:
     A name's versions are the first tags of the tagged rows of its newest
     listing; duplicates stay.  If any is not a version the name gets a single
     ``invalid version`` row; else with fewer than ``n`` versions a single
-    ``too few versions`` row; else one row per rank ``1 .. n - exclude`` in
+    ``too few versions`` row, also without any tagged row; else one row per rank ``1 .. n - exclude`` in
     ascending precedence (equal precedence ordered by listing position),
     ``version`` being the canonical text.  ``n < exclude`` is a caller error.
     """
     if n < exclude:
         raise ValueError("n must be at least the exclude count")
     keep = n - exclude
-    rows = (newest_listing_rows(versions).where(F.size("tags") > 0)
+    rows = (newest_listing_rows(versions)
             .select("name", "pos", F.get("tags", 0).alias("tag"))
-            .select("name", "pos", semver_canonical("tag").alias("version"), semver_key("tag").alias("key")))
+            .select("name", "pos", "tag", semver_canonical("tag").alias("version"), semver_key("tag").alias("key")))
     per_name = rows.groupBy("name").agg(
-        F.count("*").alias("n_versions"), F.count_if(F.col("key").isNull()).alias("n_invalid"))
+        F.count("tag").alias("n_versions"), F.count_if(F.col("tag").isNotNull() & F.col("key").isNull()).alias("n_invalid"))
     errors = per_name.where((F.col("n_invalid") > 0) | (F.col("n_versions") < n)).select(
         "name", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("version"),
         F.when(F.col("n_invalid") > 0, F.lit(INVALID_VERSION)).otherwise(F.lit(TOO_FEW_VERSIONS)).alias("error"))
     good = per_name.where((F.col("n_invalid") == 0) & (F.col("n_versions") >= n)).select("name")
     w = Window.partitionBy("name").orderBy("key", "pos")
-    oldest = (rows.join(good, "name", "left_semi")
+    oldest = (rows.where("tag is not null").join(good, "name", "left_semi")
               .select("name", F.row_number().over(w).alias("rank"), "version")
               .where(F.col("rank") <= keep)
               .select("name", F.col("rank").cast("int").alias("rank"), "version",

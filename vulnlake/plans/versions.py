@@ -99,7 +99,8 @@ def oldest_versions(spark: SparkSession, folder: str, n: int = OLDEST_N,
 OLDEST_VERSIONS_SQL = "WITH " + NEWEST_ROWS_CTE + f""",
 firsts AS (SELECT name, pos, tags[1] AS tag FROM newest WHERE len(tags) > 0),
 k AS ({_semver_sql('tag', 'firsts')}),
-per AS (SELECT name, count(*) AS n_versions, count(*) FILTER (WHERE NOT ok) AS n_invalid FROM k GROUP BY name)
+per AS (SELECT name, count(k.pos) AS n_versions, count(*) FILTER (WHERE NOT ok) AS n_invalid
+        FROM (SELECT DISTINCT name FROM newest) LEFT JOIN k USING (name) GROUP BY name)
 SELECT name, NULL::INTEGER AS rank, NULL::VARCHAR AS version,
        CASE WHEN n_invalid > 0 THEN 'invalid version' ELSE 'too few versions' END AS error
 FROM per WHERE n_invalid > 0 OR n_versions < {OLDEST_N}

@@ -61,7 +61,7 @@ UNION ALL SELECT 'vulnerabilities', id FROM dv
 def _row_counts(frames: dict[str, DataFrame], column: str) -> DataFrame:
     out = None
     for name, df in frames.items():
-        part = df.select(F.lit(name).alias("table_name")).groupBy("table_name").agg(F.count(F.lit(1)).alias(column))
+        part = df.agg(F.count("*").alias(column)).select(F.lit(name).alias("table_name"), column)
         out = part if out is None else out.unionByName(part)
     return out
 

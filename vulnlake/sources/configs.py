@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.json_text import is_json_object
 from ..functions.times import parse_rfc3339
 
 _S = T.StringType()
@@ -26,10 +27,10 @@ def package_config_fields(packages: DataFrame) -> DataFrame:
     included.  Name, version and count are null when the config is null or
     not a JSON object.
     """
-    parsed = packages.select("id", F.from_json("config", CONFIG_TYPE, {"columnNameOfCorruptRecord": CORRUPT})
-                             .alias("c"))
+    parsed = packages.select("id", is_json_object("config").alias("ok"), F.from_json(
+        "config", CONFIG_TYPE, {"columnNameOfCorruptRecord": CORRUPT}).alias("c"))
     c = F.col("c")
-    ok = F.coalesce(c.isNotNull() & c[CORRUPT].isNull(), F.lit(False))
+    ok = F.col("ok")
     no_components = F.array().cast(CONFIG_TYPE["components"].dataType)
     images = F.aggregate(F.coalesce(c["components"], no_components), F.lit(0), lambda acc, comp: acc + F.when(
         comp["images"].isNull(), F.lit(0)).otherwise(F.size(comp["images"])))

@@ -23,22 +23,25 @@ VERSION_TYPE = T.StructType([
         T.StructField("container", T.StructType([T.StructField("tags", T.ArrayType(_S))]))])),
 ])
 LISTING_TYPE = T.ArrayType(VERSION_TYPE)
+PATH_CODES = 1_000_000
 
 
 def read_version_listings(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The ``package_versions`` table of saved listing files.
 
-    Columns: ``listing_id`` (a hash of the file path), ``name`` (the file
+    Columns: ``listing_id`` (rises with the time the file was saved, the path telling
+    files of one moment apart), ``name`` (the file
     name without ``.json``), ``pos`` (0-based listing order), ``version_id``,
     ``created_at``, ``tags`` (empty when untagged) and ``path``.  A file that
     is not a JSON array of versions gives no rows.
     """
     files = spark.read.option("wholetext", "true").text(paths).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
-    rows = files.select("path", F.posexplode(F.from_json("body", LISTING_TYPE)).alias("pos", "v"))
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("saved_at"),
+        F.col("value").alias("body"))
+    rows = files.select("path", "saved_at", F.posexplode(F.from_json("body", LISTING_TYPE)).alias("pos", "v"))
     v = F.col("v")
     return rows.select(
-        F.xxhash64("path").alias("listing_id"),
+        (F.unix_millis("saved_at") * PATH_CODES + F.pmod(F.xxhash64("path"), F.lit(PATH_CODES))).alias("listing_id"),
         F.regexp_extract("path", r"([^/]+)\.json$", 1).alias("name"),
         F.col("pos").cast("int"), v["id"].alias("version_id"), parse_rfc3339(v["created_at"]).alias("created_at"),
         F.coalesce(v["metadata"]["container"]["tags"], F.array().cast("array<string>")).alias("tags"), "path")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.json_text import is_json_object
 from ..functions.times import parse_rfc3339
 
 CORRUPT = "_corrupt_record"
@@ -80,13 +81,13 @@ EXPORT_REPORT_TYPE = T.StructType([
 def parse_reports(landed: DataFrame, body: str = "body", schema: T.StructType = REPORT_TYPE) -> DataFrame:
     """Add a ``doc`` struct parsed from the JSON text column and a ``valid`` flag.
 
-    ``valid`` is true only for a body that is a JSON object.  Every input row
-    stays; invalid ones keep a null ``doc``.
+    ``valid`` is true only for a body that is one JSON object with nothing after
+    it.  A field of another type than the schema's is null and leaves the others as
+    they are.  Every input row stays; invalid ones keep a null ``doc``.
     """
     parsed = F.from_json(F.col(body), schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
     out = landed.withColumn("doc", parsed)
-    valid = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
-    return (out.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    return (out.withColumn("valid", is_json_object(body))
             .withColumn("doc", F.when(F.col("valid"), F.col("doc"))))
 
 
