@@ -20,7 +20,9 @@ WORDS = regex.compile(
     rf"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+""")
 # The same text cut only at white space; every such chunk is a run of whole words.
 CHUNKS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-REMEMBERED_CHUNKS = 1_000_000
+# Chunks whose ids a worker remembers, and texts that it encodes together.
+REMEMBERED_CHUNKS = 500_000
+SLICE_TEXTS = 500
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -141,7 +143,9 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, column: str = "token_id
     def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = byte_pair_encoder(definition.value)
         for batch in texts:
-            yield pd.Series(encoder.encode([text or "" for text in batch]), dtype=object)
+            # The words of a slice are held at once, not those of the whole batch.
+            slices = (batch.iloc[k:k + SLICE_TEXTS] for k in range(0, len(batch), SLICE_TEXTS))
+            yield pd.Series([ids for part in slices for ids in encoder.encode([text or "" for text in part])], dtype=object)
 
     return docs.withColumn(column, encoded("text"))
 
