@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import tables
 from ..operators import images as ops
+from ..operators import packages
 
 
 def _layer_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,3 +123,13 @@ def rootfs_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ROOTFS_COMPONENTS_SQL = "WITH " + ROOTFS_COMPONENTS_CTE + "SELECT * FROM rootfs_components"
+
+
+def platform_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ``amd64`` manifest of each package in registry layout."""
+    return packages.platform_manifests(tables.load(spark, folder, "index_descriptors"))
+
+
+def package_layer_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """The index, config and SBOM layer of each package in registry layout."""
+    return packages.package_layer_roles(tables.load(spark, folder, "titled_layers"))
