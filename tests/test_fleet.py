@@ -27,6 +27,10 @@ CASES = [
     ("top_vulnerable_libraries", jobs.top_vulnerable_libraries, jobs.TOP_VULNERABLE_LIBRARIES_SQL),
     ("vendor_severity_disagreement", jobs.vendor_severity_disagreement, jobs.VENDOR_SEVERITY_DISAGREEMENT_SQL),
     ("warehouse_orphans", jobs.warehouse_orphans, jobs.WAREHOUSE_ORPHANS_SQL),
+    ("finding_lifetimes", jobs.finding_lifetimes, jobs.FINDING_LIFETIMES_SQL),
+    ("flavor_switch_effects", jobs.flavor_switch_effects, jobs.FLAVOR_SWITCH_EFFECTS_SQL),
+    ("library_upgrade_plan", jobs.library_upgrade_plan, jobs.LIBRARY_UPGRADE_PLAN_SQL),
+    ("monthly_fleet_posture", jobs.monthly_fleet_posture, jobs.MONTHLY_FLEET_POSTURE_SQL),
 ]
 
 

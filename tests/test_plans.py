@@ -15,7 +15,8 @@ READ_ONLY_JOBS = [
                  "layer_attribution", "library_version_spread", "new_and_resolved_findings", "package_run_history",
                  "report_total_mismatch", "report_drift", "severity_daily_counts", "stale_packages",
                  "top_vulnerable_libraries", "vendor_severity_disagreement", "vulnerability_age_quantiles",
-                 "warehouse_orphans"]),
+                 "warehouse_orphans", "finding_lifetimes", "flavor_switch_effects", "library_upgrade_plan",
+                 "monthly_fleet_posture"]),
         (reports, ["read_scan_reports", "findings_first_result", "findings_all_results", "normalize_reports",
                    "resolve_artifact_names", "run_outcomes"]),
         (versions, ["tagged_versions", "versions_to_scan", "rank_versions", "oldest_versions"]),

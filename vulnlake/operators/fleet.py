@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from ..functions.flavors import short_name, with_flavor
 from ..functions.severity import VENDOR_LEVELS
 from ..functions.times import days_between, utc_date, utc_month
-from .dashboards import latest_package_ids, severity_counts_per_scan, SEVERITY_BUCKETS
+from ..functions.versions import package_version_key
+from .dashboards import high_critical_per_scan, latest_package_ids, severity_counts_per_scan, SEVERITY_BUCKETS
 
 HIGH_CRITICAL = ("HIGH", "CRITICAL")
 
@@ -272,6 +273,105 @@ def vulnerability_age_quantiles(scans: DataFrame, vulns: DataFrame, accuracy: in
             .select("severity", F.col("q")[0].alias("p50_days"), F.col("q")[1].alias("p90_days"), "n"))
 
 
+def finding_lifetimes(packages: DataFrame, scans: DataFrame, vulns: DataFrame) -> DataFrame:
+    """Unbroken stretches of runs in which a (vulnerability, library) pair was open, per (short name, flavor).
+
+    Only runs with scans count.  ``resolved_at`` is the time of the first such
+    run without the pair, null while it is still open; a pair that comes back
+    starts a new stretch.
+    """
+    group, pair = ["package_name", "tag_category"], ["vulnerability_id", "pkg_name"]
+    in_order = Window.partitionBy(*group).orderBy("id")
+    runs = (with_flavor(packages).select("id", *group, "created_at")
+            .join(scans.select(F.col("package_id").alias("id")), "id", "left_semi")
+            .select("id", *group, "created_at", F.row_number().over(in_order).alias("run_no"),
+                    F.lead("created_at").over(in_order).alias("next_run_at")))
+    found = (vulns.select("scan_id", *pair)
+             .join(scans.select(F.col("id").alias("scan_id"), F.col("package_id").alias("id")), "scan_id")
+             .select("id", *pair).distinct())
+    # Run numbers rise by one within a stretch, so they keep their distance from the pair's own row numbers.
+    stretch = F.col("run_no") - F.row_number().over(Window.partitionBy(*group, *pair).orderBy("run_no"))
+    return (found.join(runs, "id").withColumn("stretch", stretch)
+            .groupBy(*group, *pair, "stretch")
+            .agg(F.min("id").alias("first_package_id"), F.min_by("created_at", "run_no").alias("first_seen"),
+                 F.count(F.lit(1)).alias("runs"), F.max_by("next_run_at", "run_no").alias("resolved_at"))
+            .drop("stretch"))
+
+
+def flavor_switch_effects(packages: DataFrame, scans: DataFrame, vulns: DataFrame) -> DataFrame:
+    """HIGH/CRITICAL vulnerabilities a package would lose, gain and keep by switching flavors.
+
+    Compares the newest runs that have scans.  Vulnerabilities are counted by
+    the set of flavors that have them, so each is looked at once, not once per
+    pair of flavors.
+    """
+    flavors = (newest_run_scans(packages, scans).groupBy("package_name")
+               .agg(F.collect_set("tag_category").alias("flavors")))
+    pairs = (flavors.select("package_name", "flavors", F.explode("flavors").alias("from_flavor"))
+             .select("package_name", "from_flavor", F.explode("flavors").alias("to_flavor"))
+             .where(F.col("from_flavor") != F.col("to_flavor")))
+    fi = newest_run_findings(packages, scans, vulns.select("scan_id", "vulnerability_id", "severity"),
+                             where=F.col("severity").isin(*HIGH_CRITICAL))
+    counts = (fi.groupBy("package_name", "vulnerability_id")
+              .agg(F.array_sort(F.collect_set("tag_category")).alias("present"))
+              .groupBy("package_name", "present").agg(F.count(F.lit(1)).alias("n")))
+    before = F.array_contains("present", F.col("from_flavor"))
+    after = F.array_contains("present", F.col("to_flavor"))
+
+    def total(cond: Column, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("long").alias(name)
+
+    return (pairs.join(counts, "package_name", "left")
+            .groupBy("package_name", "from_flavor", "to_flavor")
+            .agg(total(before & ~after, "removed"), total(~before & after, "added"), total(before & after, "shared")))
+
+
+def library_upgrade_plan(packages: DataFrame, scans: DataFrame, vulns: DataFrame) -> DataFrame:
+    """Per library of each newest run: the version that clears its fixable findings, and what remains.
+
+    A finding is fixable if its fixed version can be ordered.  Libraries
+    without fixable findings are left out.
+    """
+    library = ["package_name", "tag_category", "type", "pkg_name"]
+    fi = newest_run_findings(packages, scans, vulns.select("scan_id", "type", "pkg_name", "fixed_version", "severity"))
+    per_version = (fi.groupBy(*library, "fixed_version")
+                   .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("severity").isin(*HIGH_CRITICAL)).alias("urgent"))
+                   .withColumn("version_key", package_version_key("fixed_version")))
+    fixable = F.col("version_key").isNotNull()
+
+    def total(cond: Column, count: str) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col(count))), F.lit(0)).cast("long")
+
+    return (per_version.groupBy(*library)
+            .agg(F.max(F.when(fixable, F.struct("version_key", "fixed_version")))["fixed_version"].alias("target_version"),
+                 total(fixable, "n").alias("fixable"), total(~fixable, "n").alias("unfixable"),
+                 total(fixable, "urgent").alias("urgent"))
+            .where(F.col("fixable") > 0))
+
+
+def monthly_fleet_posture(packages: DataFrame, scans: DataFrame, vulns: DataFrame) -> DataFrame:
+    """HIGH and CRITICAL findings of the run in force at each month's end, per (short name, flavor).
+
+    The run in force is the one with the highest id stored by then; it stays
+    in force until a later month replaces it.
+    """
+    group = ["package_name", "tag_category"]
+    newest = (with_flavor(packages).groupBy(*group, utc_month("created_at").alias("month"))
+              .agg(F.max("id").alias("newest_id")))
+    last = newest.agg(F.max("month")).first()[0]
+    months = (newest.groupBy(*group).agg(F.min("month").alias("first_month"))
+              .select(*group, F.explode(F.sequence("first_month", F.lit(last).cast("date"), F.expr("interval 1 month")))
+                      .alias("month")))
+    so_far = Window.partitionBy(*group).orderBy("month")
+    in_force = (months.join(newest, [*group, "month"], "left")
+                .select("month", *group, F.max("newest_id").over(so_far).alias("package_id")))
+    per_run = (scans.select(F.col("id").alias("scan_id"), "package_id").join(high_critical_per_scan(vulns), "scan_id")
+               .groupBy("package_id").agg(F.sum("high").alias("high"), F.sum("critical").alias("critical")))
+    return (in_force.join(per_run, "package_id", "left")
+            .select("month", *group, "package_id", *(F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                                                     for c in ("high", "critical"))))
+
+
 def orphan_rows(packages: DataFrame, scans: DataFrame, vulns: DataFrame) -> DataFrame:
     """(table_name, row_id, parent_id) of scans without their package and findings without their scan."""
     bad_scans = (scans.select(F.col("id").alias("row_id"), F.col("package_id").alias("parent_id"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import tables
+from ..operators import runs as run_ops
 from ..session import scratch_path
 from ..sources import reports as src
 from . import reports as report_jobs
@@ -101,6 +102,26 @@ def export_findings_json(spark: SparkSession, folder: str, out: str | None = Non
     return findings
 
 
+def combine_run_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The findings of each run's reports as one ordered list; every requested report is parsed once."""
+    run_requests, landed = tables.load_many(spark, folder, "run_requests", "scan_reports")
+    requested = run_requests.select(F.col("report_path").alias("path")).distinct()
+    path = scratch_path(spark, "first-results")
+    src.first_results(landed.join(requested, "path", "left_semi")).write.parquet(path)
+    return run_ops.combine_run_findings(run_requests, spark.read.parquet(path))
+
+
+COMBINE_RUN_FINDINGS_SQL = f"""
+WITH rq AS (SELECT DISTINCT * FROM run_requests WHERE report_path IS NOT NULL),
+good AS (SELECT run_key FROM ({report_jobs.RUN_OUTCOMES_SQL}) WHERE ok)
+SELECT q.run_key,
+       row_number() OVER (PARTITION BY q.run_key ORDER BY q.report_pos NULLS LAST, q.report_path,
+                          q.name_override NULLS LAST, f.finding_pos) - 1 AS pos,
+       coalesce(nullif(q.name_override, ''), f.artifact_name) AS artifact_name, f.vulnerability_id, f.pkg_name,
+       f.installed_version, f.fixed_version, f.severity, f.description
+FROM rq q JOIN good USING (run_key) JOIN ({report_jobs.FINDINGS_FIRST_RESULT_SQL}) f ON f.path = q.report_path
+"""
+
 EXPORT_FINDINGS_CSV_SQL = f"""
 SELECT path, finding_pos, artifact_name, vulnerability_id, pkg_name, installed_version, fixed_version,
        severity, description

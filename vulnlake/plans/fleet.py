@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import tables
 from ..operators import fleet as ops
 from ..session import scratch_path
+from .components import version_key_sql
 from .dashboards import LATEST_IDS_CTE, UTC_DATE_SQL
 
 
@@ -303,6 +304,104 @@ WHERE v.published_date IS NOT NULL
 """
 
 
+def finding_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
+    packages, scans, vulns = _load(spark, folder, "packages", "scans", "vulnerabilities")
+    return ops.finding_lifetimes(packages, scans, vulns)
+
+
+FINDING_LIFETIMES_SQL = "WITH " + LATEST_IDS_CTE + """,
+runs AS (
+  SELECT k.id, k.package_name, k.tag_category, p.created_at,
+         row_number() OVER (PARTITION BY k.package_name, k.tag_category ORDER BY k.id) AS n
+  FROM kept k JOIN packages p ON p.id = k.id WHERE k.id IN (SELECT package_id FROM scans)
+),
+present AS (
+  SELECT DISTINCT r.*, v.vulnerability_id, v.pkg_name
+  FROM runs r JOIN scans s ON s.package_id = r.id JOIN vulnerabilities v ON v.scan_id = s.id
+),
+marked AS (
+  SELECT *, n - 1 IS DISTINCT FROM lag(n) OVER w AS starts FROM present
+  WINDOW w AS (PARTITION BY package_name, tag_category, vulnerability_id, pkg_name ORDER BY n)
+),
+numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY package_name, tag_category, vulnerability_id, pkg_name ORDER BY n) AS k
+  FROM marked
+),
+stretches AS (
+  SELECT package_name, tag_category, vulnerability_id, pkg_name, min(id) AS first_package_id,
+         arg_min(created_at, n) AS first_seen, count(*) AS runs, max(n) AS last_n
+  FROM numbered GROUP BY package_name, tag_category, vulnerability_id, pkg_name, k
+)
+SELECT t.package_name, t.tag_category, t.vulnerability_id, t.pkg_name, t.first_package_id, t.first_seen,
+       CAST(t.runs AS BIGINT) AS runs, r.created_at AS resolved_at
+FROM stretches t LEFT JOIN runs r
+  ON r.package_name = t.package_name AND r.tag_category = t.tag_category AND r.n = t.last_n + 1
+"""
+
+
+def flavor_switch_effects(spark: SparkSession, folder: str) -> DataFrame:
+    packages, scans, vulns = _load(spark, folder, "packages", "scans", "vulnerabilities")
+    return ops.flavor_switch_effects(packages, scans, vulns)
+
+
+FLAVOR_SWITCH_EFFECTS_SQL = "WITH " + NEWEST_FINDINGS_CTE + """,
+flavors AS (SELECT DISTINCT package_name, tag_category FROM nscans),
+ids AS (
+  SELECT DISTINCT package_name, tag_category, vulnerability_id FROM nfind WHERE severity IN ('HIGH', 'CRITICAL')
+),
+sides AS (
+  SELECT a.package_name, a.tag_category AS from_flavor, b.tag_category AS to_flavor, i.vulnerability_id,
+         bool_or(i.tag_category = a.tag_category) AS before, bool_or(i.tag_category = b.tag_category) AS after
+  FROM flavors a JOIN flavors b ON a.package_name = b.package_name AND a.tag_category <> b.tag_category
+  LEFT JOIN ids i ON i.package_name = a.package_name
+  GROUP BY 1, 2, 3, 4
+)
+SELECT package_name, from_flavor, to_flavor, CAST(count(*) FILTER (WHERE before AND NOT after) AS BIGINT) AS removed,
+       CAST(count(*) FILTER (WHERE after AND NOT before) AS BIGINT) AS added,
+       CAST(count(*) FILTER (WHERE before AND after) AS BIGINT) AS shared
+FROM sides GROUP BY 1, 2, 3
+"""
+
+
+def library_upgrade_plan(spark: SparkSession, folder: str) -> DataFrame:
+    packages, scans, vulns = _load(spark, folder, "packages", "scans", "vulnerabilities")
+    return ops.library_upgrade_plan(packages, scans, vulns)
+
+
+LIBRARY_UPGRADE_PLAN_SQL = "WITH " + NEWEST_FINDINGS_CTE + f""",
+keyed AS (SELECT *, {version_key_sql('fixed_version')} AS k FROM nfind)
+SELECT package_name, tag_category, type, pkg_name,
+       max(struct_pack(k := k, v := fixed_version)) FILTER (WHERE k IS NOT NULL).v AS target_version,
+       CAST(count(*) FILTER (WHERE k IS NOT NULL) AS BIGINT) AS fixable,
+       CAST(count(*) FILTER (WHERE k IS NULL) AS BIGINT) AS unfixable,
+       CAST(count(*) FILTER (WHERE k IS NOT NULL AND severity IN ('HIGH', 'CRITICAL')) AS BIGINT) AS urgent
+FROM keyed GROUP BY 1, 2, 3, 4 HAVING count(*) FILTER (WHERE k IS NOT NULL) > 0
+"""
+
+
+def monthly_fleet_posture(spark: SparkSession, folder: str) -> DataFrame:
+    packages, scans, vulns = _load(spark, folder, "packages", "scans", "vulnerabilities")
+    return ops.monthly_fleet_posture(packages, scans, vulns)
+
+
+MONTHLY_FLEET_POSTURE_SQL = "WITH " + LATEST_IDS_CTE + f""",
+runs AS (
+  SELECT k.id, k.package_name, k.tag_category, date_trunc('month', {UTC_DATE_SQL.format(ts='p.created_at')}) AS month
+  FROM kept k JOIN packages p ON p.id = k.id
+),
+months AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM runs),
+in_force AS (
+  SELECT m.month, r.package_name, r.tag_category, max(r.id) AS package_id
+  FROM months m JOIN runs r ON r.month <= m.month GROUP BY 1, 2, 3
+)
+SELECT f.month, f.package_name, f.tag_category, f.package_id,
+       CAST(count(v.id) FILTER (WHERE v.severity = 'HIGH') AS BIGINT) AS high,
+       CAST(count(v.id) FILTER (WHERE v.severity = 'CRITICAL') AS BIGINT) AS critical
+FROM in_force f LEFT JOIN scans s ON s.package_id = f.package_id LEFT JOIN vulnerabilities v ON v.scan_id = s.id
+GROUP BY 1, 2, 3, 4
+"""
+
+
 def warehouse_orphans(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Count orphan rows per child table after writing their ids to a quarantine table."""
     packages, scans, vulns = _load(spark, folder, "packages", "scans", "vulnerabilities")

@@ -156,6 +156,13 @@ def findings_first_result(landed: DataFrame) -> DataFrame:
         _text(f["Description"]).alias("description"))
 
 
+def first_results(landed: DataFrame) -> DataFrame:
+    """(path, valid, artifact_name, findings): each report's first result as one array, null where it has none."""
+    docs = parse_reports(landed.select("path", "body"), schema=EXPORT_REPORT_TYPE)
+    return docs.select("path", "valid", _text(F.col("doc.ArtifactName")).alias("artifact_name"),
+                       F.get(F.col("doc.Results"), 0)["Vulnerabilities"].alias("findings"))
+
+
 def all_findings(docs: DataFrame, *keep: str) -> DataFrame:
     """(keep..., result_pos, r, finding_pos, f) for every finding of every result, positions 0-based."""
     per_result = docs.select(*keep, F.posexplode(F.col("doc.Results")).alias("result_pos", "r"))
