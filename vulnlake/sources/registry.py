@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.packages import LAYER_ROLES, package_layer_roles, platform_manifests
-from .archives import (INDEX_TYPE, PACKAGE_DB_SUFFIXES, TITLE_ANNOTATION, blob_path, index_descriptors,
+from .archives import (INDEX_TYPE, TITLE_ANNOTATION, blob_path, index_descriptors, is_package_db,
                        layer_files_of, read_archive_members, read_image_indexes, read_selected_members,
                        sbom_documents_of)
 
@@ -31,12 +31,12 @@ DEFAULT_ARCHITECTURE = "amd64"
 def read_registry_packages(spark: SparkSession, paths: str | list[str], glob: str | None = None) -> DataFrame:
     """Every registry-layout archive read once, with the bytes the later steps need.
 
-    Small blobs (manifests, indexes, the config) keep their bytes, image
+    Blobs that are no tars (manifests, indexes, the config) keep their bytes, image
     layers are expanded in the same pass and keep only their package
     databases.
     """
     return read_archive_members(spark, paths, content=(REGISTRY_INDEX_PATH,), glob=glob,
-                                blobs_dir=REGISTRY_BLOBS_DIR, inner_suffixes=PACKAGE_DB_SUFFIXES)
+                                nested=((REGISTRY_BLOBS_DIR + "/", is_package_db),))
 
 
 def _blob_documents(members: DataFrame) -> DataFrame:
