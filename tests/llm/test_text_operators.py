@@ -152,6 +152,17 @@ def test_main_text_of_pages(spark):
     assert got == {1: text, 2: "", 3: "", 4: "just text", 5: got[5], 6: "deep"} and got[5].startswith("open")
 
 
+def test_layout_classes_do_not_drop_the_article():
+    text = "This is the text of the page and it is long enough to be kept."
+    comment = "I like the text and that is all of it to be said."
+    for opening in ('<div class="site has-sidebar"><article>', '<div class="no-sidebar"><p>', '<article class="post no-comments">',
+                    '<div class="widget"><main>', '<div id="comments"><article>', '<div class="banner"><div class="menu"><article>'):
+        assert html.main_text(f"{opening}{text}") == text
+    for dropped in ('<div class="cookie-banner">', '<div id="comments"><article class="comment-body">', '<div class="ad-2">'):
+        assert html.main_text(f"<article>{text}</article>{dropped}{comment}") == text
+    assert html.main_text(f'<p>{text}</p><div class="cookie-banner">{comment}</div>') == text
+
+
 def test_archives_return_every_payload(spark):
     magic = "WARC/1.1\r\n"
     record = f"{magic}WARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html import unescape
 
 import pandas as pd
@@ -35,6 +35,8 @@ HINT_WORDS = {
     "recommended", "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
     "subscribe", "toolbar", "widget"}
 COMMENT_WORDS = {"comment", "comments", "disqus", "replies"}
+# What these name may list further articles besides the page's own.
+LISTING_WORDS = COMMENT_WORDS | {"recommended", "related"}
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = set("""
@@ -48,6 +50,14 @@ STOP_DENSITY = 0.15
 LINK_DENSITY = 0.5
 
 
+@dataclass
+class Hint:
+    """An open element that its class, id or role calls boilerplate."""
+
+    listing: bool
+    holds_main: bool = False
+
+
 @dataclass
 class Block:
     """Text between two block tags, with what the rules need to know about it."""
@@ -55,6 +65,7 @@ class Block:
     text: str
     link_chars: int
     in_main: bool
+    hints: list[Hint] = field(default_factory=list)
 
     def label(self) -> bool | None:
         """First pass: True for text, False for boilerplate, None if it can't be told."""
@@ -67,18 +78,25 @@ class Block:
 
 
 def blocks(html: str) -> list[Block]:
-    """Blocks outside menus, adverts and the like, with white space collapsed."""
+    """Blocks outside menus, adverts and the like, with white space collapsed.
+
+    An element is not dropped for its class, id or role if it holds the article.  One
+    that may list other articles is, unless the page has none elsewhere.
+    """
     found: list[Block] = []
-    stack: list[tuple[str, bool]] = []  # open elements, and whether each is boilerplate
+    stack: list[tuple[str, bool, Hint | None]] = []  # open elements, and whether each is or may be boilerplate
+    hints: list[Hint] = []
     parts: list[str] = []
     at = boilerplate = main = links = link_chars = 0
 
     def leave(depth: int) -> None:
         nonlocal boilerplate, main, links
-        for tag, dropped in stack[depth:]:
+        for tag, dropped, hint in stack[depth:]:
             boilerplate -= dropped
             main -= tag in MAIN
             links -= tag == "a"
+            if hint:
+                hints.pop()
         del stack[depth:]
 
     def text_until(end: int) -> None:
@@ -92,7 +110,7 @@ def blocks(html: str) -> list[Block]:
     def flush() -> None:
         nonlocal link_chars
         if text := " ".join("".join(parts).split()):
-            found.append(Block(text, link_chars, main > 0))
+            found.append(Block(text, link_chars, main > 0, hints.copy()))
         parts.clear()
         link_chars = 0
 
@@ -110,7 +128,7 @@ def blocks(html: str) -> list[Block]:
         if closing:
             depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
             # An inline end tag does not end the blocks around its text.
-            if depth is not None and (tag not in INLINE or all(name in INLINE for name, _ in stack[depth:])):
+            if depth is not None and (tag not in INLINE or all(name in INLINE for name, *_ in stack[depth:])):
                 leave(depth)
             continue
         if tag in RAW_TEXT:
@@ -123,28 +141,42 @@ def blocks(html: str) -> list[Block]:
             while stack and (stack[-1][0] in INLINE or stack[-1][0] == "p" or stack[-1][0] == tag in SELF_ENDING):
                 leave(len(stack) - 1)
         dropped = _is_boilerplate(tag, attributes, main > 0)
-        stack.append((tag, dropped))
+        hint = None if dropped else _hint(tag, attributes, main > 0)
+        stack.append((tag, dropped, hint))
+        if hint:
+            hints.append(hint)
+        if tag in MAIN and not boilerplate and not dropped:
+            for outer in hints:
+                outer.holds_main = True
         boilerplate += dropped
         main += tag in MAIN
         links += tag == "a"
     text_until(len(html))
     flush()
-    return found
+    kept = [block for block in found if all(hint.holds_main and not hint.listing for hint in block.hints)]
+    if any(block.in_main for block in kept):
+        return kept
+    return [block for block in found if all(hint.holds_main for hint in block.hints)]
 
 
 def _is_boilerplate(tag: str, attributes: str, in_main: bool) -> bool:
     if tag in BOILERPLATE or tag == "footer" or tag == "header" and not in_main:
         return True
-    if not attributes or tag in ("html", "body"):
-        return False
-    if HIDDEN.search(attributes):
-        return True
-    if tag in INLINE:
-        return False
-    words = {word for hint in HINTS.findall(attributes) for word in re.findall("[a-z]+", "".join(hint).lower())}
-    if tag in MAIN:
-        return bool(words & COMMENT_WORDS)
-    return bool(words & HINT_WORDS or words & PAGE_EDGES and not in_main)
+    return bool(attributes) and tag not in ("html", "body") and bool(HIDDEN.search(attributes))
+
+
+def _hint(tag: str, attributes: str, in_main: bool) -> Hint | None:
+    """What class, id and role say, by names made up of nothing but the known words.
+
+    So "cookie-banner" counts, but "has-sidebar" or "no-comments" does not: it tells
+    of the page around or within.
+    """
+    if not attributes or tag in INLINE or tag in ("html", "body"):
+        return None
+    known = COMMENT_WORDS if tag in MAIN else HINT_WORDS if in_main else HINT_WORDS | PAGE_EDGES
+    names = (set(re.findall(r"[^\W\d_]+", name)) for hint in HINTS.findall(attributes) for name in "".join(hint).lower().split())
+    words = set().union(*(name for name in names if name <= known))
+    return Hint(bool(words & LISTING_WORDS)) if words else None
 
 
 def main_text(html: str | None) -> str:
