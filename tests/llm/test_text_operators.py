@@ -123,6 +123,19 @@ def test_secrets_are_found_through_layers(spark, odd_documents):
         row["doc_id"]: row["text"] for row in odd_documents.collect()}
 
 
+def test_encoded_secrets_are_found_anywhere_in_a_run():
+    secret = 'token = "04dbebab91ab85687d33eeaa"'  # made up for the test
+    encoded = lambda data: base64.b64encode(data).decode()
+    for data in (secret.encode(), f"a\u00a0b {secret}".encode(), f"\x00\x01{secret}\x02".encode(), b"\xff" + secret.encode(),
+                 gzip.compress(secret.encode()), *(zlib.compress(secret.encode(), level) for level in (1, 5, 6, 9)), gzip.compress(b"\xff" + secret.encode())):
+        for before in ("", "https://h.example/", "https://h.example/a/", "id_", "my-id-", "abc/", "x="):
+            for after in ("", " end"):
+                text = before + encoded(data) + after
+                assert {kind for _, kind, _ in secrets.all_spans(text)} == {0, 2}, text
+                assert not secrets.all_spans(secrets.redact_text(text))
+    assert secrets.redact_text(f"id_{encoded(secret.encode())} end") == "id_[REDACTED] end"
+
+
 def test_repeated_and_nearly_repeated_lines_go(spark, odd_documents):
     words = [f"word{k}" for k in range(150)]
     line, near = " ".join(words), " ".join([*words[:70], "changed", *words[71:]])

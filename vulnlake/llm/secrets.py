@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import binascii
 import codecs
 import re
 import zlib
@@ -26,6 +25,13 @@ PERCENT_RUN = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_RUN = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 BASE64_TOKEN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 URL_SAFE = str.maketrans("-_", "+/")
+# Four characters stand for three bytes, so an encoded text may begin at any of four places.
+ALIGNMENTS = range(4)
+# Decoded bytes that are UTF-8 text, in pieces that can hold a secret.
+TEXT_RUN = re.compile(
+    rb"(?:[\t\n\r\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3}){12,}")
+# The first bytes of compressed data, as they are and in base64.
+COMPRESSED_BASE64 = re.compile(r"H4sI|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r]")
 COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
 
 # Decompressed text is scanned in windows, so that a small text which expands
@@ -84,9 +90,8 @@ def _layers(text: str) -> Iterator[tuple[str, Callable[[int, int], tuple[int, in
     if "\\u" in text:
         yield from _unescaped(text, UNICODE_RUN, _unicode_chars)
     for match in BASE64_TOKEN.finditer(text):
-        data = _base64_bytes(match[0])
-        for inner in _texts(data) if data else ():
-            yield inner, lambda start, end, place=match.span(): place
+        for inner, place in _base64_texts(match[0]):
+            yield inner, lambda start, end, place=(match.start() + place[0], match.start() + place[1]): place
 
 
 def _unescaped(text: str, runs: re.Pattern, decode: Callable[[str], list[tuple[str, int]]]) -> Iterator:
@@ -135,31 +140,34 @@ def _unicode_chars(run: str) -> list[tuple[str, int]]:
         return []
 
 
-def _base64_bytes(token: str) -> bytes:
+def _base64_bytes(body: str) -> bytes:
+    """Bytes of a run without padding; a last character that is too few for a byte is left out."""
+    body = body[:-1] if len(body) % 4 == 1 else body
+    return base64.b64decode(body + "=" * (-len(body) % 4))
+
+
+def _base64_texts(token: str) -> Iterator[tuple[str, tuple[int, int]]]:
+    """Texts encoded in a run of base64 characters, with their places in it.
+
+    The run may begin before the encoded text, as in a link or after a name, and other
+    bytes may surround the text.
+    """
     body = token.rstrip("=").translate(URL_SAFE)
-    if len(body) % 4 == 1:
-        return b""
-    try:
-        return base64.b64decode(body + "=" * (-len(body) % 4))
-    except binascii.Error:
-        return b""
 
+    def place(start: int, end: int) -> tuple[int, int]:
+        return start, len(token) if end >= len(body) else end
 
-def _texts(data: bytes) -> Iterator[str]:
-    """Decoded bytes as text, decompressed first where they are compressed."""
-    if data.startswith(COMPRESSED):
-        yield from _inflated(data)
-        return
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return
-    if text.replace("\n", "").replace("\r", "").replace("\t", "").isprintable():
-        yield text
+    for first in ALIGNMENTS:
+        data = _base64_bytes(body[first:])
+        for run in TEXT_RUN.finditer(data):
+            yield run[0].decode("utf-8", "replace"), place(first + run.start() * 4 // 3, first - (-run.end() * 4 // 3))
+    for match in COMPRESSED_BASE64.finditer(body):
+        for inner in _inflated(_base64_bytes(body[match.start():])):
+            yield inner, place(match.start(), len(body))
 
 
 def _inflated(data: bytes) -> Iterator[str]:
-    stream, reader, window = zlib.decompressobj(wbits=47), codecs.getincrementaldecoder("utf-8")(), ""
+    stream, reader, window = zlib.decompressobj(wbits=47), codecs.getincrementaldecoder("utf-8")("replace"), ""
     try:
         while data and not stream.eof:
             block = stream.decompress(data, WINDOW_CHARS)
@@ -173,7 +181,7 @@ def _inflated(data: bytes) -> Iterator[str]:
                 window = window[-OVERLAP_CHARS:]
             if not block:
                 break
-    except (zlib.error, UnicodeDecodeError):
+    except zlib.error:
         pass  # a cut-off stream still yields what came before
     if window:
         yield window
