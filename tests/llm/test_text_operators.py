@@ -136,6 +136,17 @@ def test_encoded_secrets_are_found_anywhere_in_a_run():
     assert secrets.redact_text(f"id_{encoded(secret.encode())} end") == "id_[REDACTED] end"
 
 
+def test_compressed_data_within_compressed_data_may_exceed_a_window(monkeypatch):
+    monkeypatch.setattr(secrets, "WINDOW_CHARS", 1000)
+    monkeypatch.setattr(secrets, "OVERLAP_CHARS", 100)
+    filler = " ".join(hashlib.md5(bytes([k])).hexdigest()[:20] for k in range(250))
+    secret = 'token = "04dbebab91ab85687d33eeaa"'  # made up for the test
+    inner = gzip.compress(f"{filler} {secret}".encode())
+    assert len(inner) > 2000
+    for data in (inner, gzip.compress(inner), zlib.compress(gzip.compress(inner))):
+        assert {kind for _, kind, _ in secrets.all_spans(base64.b64encode(data).decode())} == {0, 2}
+
+
 def test_repeated_and_nearly_repeated_lines_go(spark, odd_documents):
     words = [f"word{k}" for k in range(150)]
     line, near = " ".join(words), " ".join([*words[:70], "changed", *words[71:]])

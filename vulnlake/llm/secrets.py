@@ -7,7 +7,8 @@ import codecs
 import re
 import zlib
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -39,6 +40,8 @@ COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
 # secret is only missed where it is longer than that.
 WINDOW_CHARS = 4_000_000
 OVERLAP_CHARS = 100_000
+# Base64 characters of compressed data that are decoded at a time, a multiple of four.
+BLOCK_CHARS = 1_000_000
 
 REDACTED = "[REDACTED]"
 
@@ -162,27 +165,46 @@ def _base64_texts(token: str) -> Iterator[tuple[str, tuple[int, int]]]:
         for run in TEXT_RUN.finditer(data):
             yield run[0].decode("utf-8", "replace"), place(first + run.start() * 4 // 3, first - (-run.end() * 4 // 3))
     for match in COMPRESSED_BASE64.finditer(body):
-        for inner in _inflated(_base64_bytes(body[match.start():])):
+        for inner in _inflated(_base64_blocks(body[match.start():])):
             yield inner, place(match.start(), len(body))
 
 
-def _inflated(data: bytes) -> Iterator[str]:
-    stream, reader, window = zlib.decompressobj(wbits=47), codecs.getincrementaldecoder("utf-8")("replace"), ""
+def _base64_blocks(body: str) -> Iterator[bytes]:
+    for begin in range(0, len(body), BLOCK_CHARS):
+        yield _base64_bytes(body[begin:begin + BLOCK_CHARS])
+
+
+def _decompressed(blocks: Iterable[bytes]) -> Iterator[bytes]:
+    """What the blocks of a compressed stream hold; a cut-off one yields what came before."""
+    stream = zlib.decompressobj(wbits=47)
     try:
-        while data and not stream.eof:
-            block = stream.decompress(data, WINDOW_CHARS)
-            data = stream.unconsumed_tail
-            if not window and block.startswith(COMPRESSED) and not data:
-                yield from _inflated(block)
+        for data in blocks:
+            while data and not stream.eof:
+                if block := stream.decompress(data, WINDOW_CHARS):
+                    yield block
+                data = stream.unconsumed_tail
+            if stream.eof:
                 return
-            window += reader.decode(block)
-            if len(window) >= WINDOW_CHARS:
-                yield window
-                window = window[-OVERLAP_CHARS:]
-            if not block:
-                break
+        if block := stream.flush():
+            yield block
     except zlib.error:
-        pass  # a cut-off stream still yields what came before
+        return
+
+
+def _inflated(blocks: Iterable[bytes]) -> Iterator[str]:
+    """Text of a compressed stream in windows, through further compressed streams within."""
+    inner = _decompressed(blocks)
+    first = next(inner, b"")
+    inner = chain([first], inner)
+    if first.startswith(COMPRESSED) and any(_decompressed([first])):
+        yield from _inflated(inner)
+        return
+    reader, window = codecs.getincrementaldecoder("utf-8")("replace"), ""
+    for block in inner:
+        window += reader.decode(block)
+        if len(window) >= WINDOW_CHARS:
+            yield window
+            window = window[-OVERLAP_CHARS:]
     if window:
         yield window
 
