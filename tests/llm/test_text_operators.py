@@ -220,3 +220,12 @@ def test_toxicity_learns_words_stems_and_misspellings(spark):
     assert model.strength('He said "you grumblewit" to me') < model.strength("you grumblewit")
     empty = toxicity.fit(frame.select("doc_id", "text"), frame.select("doc_id", "toxic").where("false"))
     assert empty.score("grumblewit") == empty.score("") < 0.3
+
+
+def test_digits_and_symbols_may_stand_for_letters_of_a_term():
+    model = toxicity.ToxicityModel({"grumblewit": 3.0, "snorfa": 2.0}, {})  # invented insults
+    for word in ("grumb1ewit", "grumblew!t", "gru*blewit", "6rumblewit", "grumblewi7", "sn0rfa", "$norfa"):
+        weights = [weight for _, weight in model.terms(f"you {word}, you")]
+        assert weights == [pytest.approx(0.8 * (2.0 if word.endswith("norfa") or word == "sn0rfa" else 3.0))]
+    assert model.terms("a grumblewit2snorfa! b2b") == [("grumblewit", 3.0), ("snorfa", 2.0)]
+    assert model.terms("route66 user@host 3rd gr8") == []

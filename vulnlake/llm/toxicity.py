@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from vulnlake.llm.storage import stored
 
 WORD = re.compile(r"[^\W\d_]+")
+# A word, or several parts that digits or symbols join, as where these stand for letters.
+SPELLED = re.compile(r"[\d@$]?[^\W\d_]+(?:[\d@$!|*+€]+[^\W\d_]+)*[\d$]?")
 # Labelled documents that a model is fitted on, at most.
 TRAINING_ROWS = 10_000
 # Terms of the lexicon, at most, the most telling first.
@@ -84,7 +86,7 @@ class ToxicityModel:
         self.words, self.stems, self.harmless = words, stems, harmless
         self.intercept, self.slope = intercept, slope
         self._trie: LexiconTrie | None = None
-        self._known: dict[str, float] = {}
+        self._known: dict[str, tuple[tuple[int, str, float], ...]] = {}
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_trie": None, "_known": {}}
@@ -97,18 +99,25 @@ class ToxicityModel:
         self._trie = self._trie or LexiconTrie(self.words)
         return MISSPELLED_WEIGHT * self._trie.misspelled(word)
 
+    def _weighed(self, spelled: str) -> tuple[tuple[int, str, float], ...]:
+        """Terms in a match of ``SPELLED`` with place and weight: its words, or else the whole."""
+        parts = tuple((part.start(), part[0], weight) for part in WORD.finditer(spelled) if (weight := self.weight(part[0])))
+        if parts or spelled.isalpha() or not (weight := self.weight(spelled)):
+            return parts
+        return ((0, spelled, weight),)
+
     def terms(self, text: str) -> list[tuple[str, float]]:
         """Terms in ``text`` with their weights, lowered where they seem to be quoted."""
         lower = text.lower()
-        own = set(WORD.findall(lower))
+        own = set(SPELLED.findall(lower))
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
         for word in own.difference(self._known):
-            self._known[word] = self.weight(word)
+            self._known[word] = self._weighed(word)
         if not any(map(self._known.__getitem__, own)):
             return []
-        return [(match[0], self._known[match[0]] * (QUOTED_WEIGHT if _quoted(lower, *match.span()) else 1))
-                for match in WORD.finditer(lower) if self._known[match[0]]]
+        return [(word, weight * (QUOTED_WEIGHT if _quoted(lower, match.start() + at, match.start() + at + len(word)) else 1))
+                for match in SPELLED.finditer(lower) for at, word, weight in self._known[match[0]]]
 
     def strength(self, text: str) -> float:
         return math.log1p(sum(weight for _, weight in self.terms(text)))
