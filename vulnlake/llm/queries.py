@@ -6,12 +6,14 @@ stated result columns from what its operator returns.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.llm import bpe, html, lines, packing, secrets, simhash, topk, toxicity, vectors, warc
+from vulnlake.llm import bpe, centroids, conversations, html, lines, packing, passages, secrets, simhash, topk, toxicity, vectors, warc
+from vulnlake.llm.storage import stored
 from vulnlake.session import scratch_path
 
 # Documents from this score on count as toxic.
@@ -108,3 +110,38 @@ def drop_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the lines that repeat others, and how many those were."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     return lines.drop_repeated_lines(docs)
+
+
+def build_prefix_trie(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Prefixes that conversations share once each group of twenty starts like its first one, and what sharing them saves."""
+    turns = _table(spark, sf_dir, "conversations")
+    splices = turns.select("conv_id").distinct().select(
+        "conv_id", F.expr("conv_id - conv_id % 20").alias("base_id"), (F.crc32(F.col("conv_id").cast("string")) % 4).alias("head"))
+    trie, ends = conversations.prefix_trie(turns, splices)
+    digests = conversations.digest_ids(ends, ["node_conv_id", "depth"], "conv_id").withColumnRenamed("node_conv_id", "conv_id")
+    return trie.join(digests, ["conv_id", "depth"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def drop_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of each document, how many of them lie in passages of earlier ones, and a digest of the others."""
+    kept = passages.drop_repeated_passages(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def cluster_vectors(spark: SparkSession, sf_dir: str, clusters: int = 8, rounds: int = 10) -> DataFrame:
+    """Cluster and squared distance of each vector; the first centroids are the vectors with the smallest hashed ids."""
+    vectors = centroids.integer_vectors(_table(spark, sf_dir, "embeddings"), 64, 1024)
+    drawn = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    first = vectors.orderBy(drawn.asc_nulls_last(), "vector").limit(clusters).toPandas()
+    found, final = centroids.cluster(vectors, centroids.unpacked(first["vector"]).tolist() if len(first) else [], rounds)
+    found = stored(found, "clusters")
+    # One row for each cluster; sums of distances too large for a long are null, like these distances.
+    sums = {row["cluster"]: int(row["total"]) if row["whole"] else None for row in found.groupBy("cluster").agg(
+        F.sum(F.col("distance").cast("decimal(38, 0)")).alias("total"), (F.count("distance") == F.count("*")).alias("whole")).collect()}
+    inertia = None if None in sums.values() else sum(sums.values())
+    known = [(k, *(x if x is not None and x < 1 << 63 else None for x in (own, inertia)),
+              hashlib.sha256(",".join(map(str, final[k])).encode()).hexdigest()) for k, own in sums.items()]
+    known = spark.createDataFrame(known, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(known), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
