@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vulnlake.llm.storage import stored
+from vulnlake.session import checkpoint_root
 
 # Text that is read, hashed and compared together; a longer document is a batch of its own.
 BATCH_BYTES = 8 << 20
@@ -36,14 +36,18 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame
     shorten each other; rows without an id neither lose words nor take any.
 
     Batches of documents first report which counters of a count-min sketch their windows
-    fall on.  The merged counters are never too low, so a window whose counters show less
-    than two is unique.  Only the others are grouped, by 128-bit keys of their words.  The
-    sketch is merged block by block, and each batch is told only of its own counters, so no
-    task holds more than a block however large the corpus is.  Of equal windows in a batch
-    only those of the first document are grouped further, since the others have an earlier
-    one beside them; a passage thus costs one row a batch, however often it is copied.
+    raise.  The merged counters are never too low, so a window whose counters show less than
+    two is in one batch only, where it is compared at once.  All others are grouped by
+    128-bit keys of their words.  The sketch is merged block by block, and each batch is told
+    only of its own counters, so no task holds more than a block however large the corpus is.
+    Of equal windows in a batch only those of the first document are grouped further, since
+    the others have an earlier one beside them; a passage thus costs one document's windows a
+    batch, however often it is copied.
     """
-    batches = stored(docs.mapInArrow(_pack_documents, "batch long, size long, documents binary"), "document-batches", "none")
+    checkpoint_root(docs.sparkSession)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The texts keep their places from here on; only what is found out about them moves.
+    batches = docs.mapInArrow(_pack_documents, "batch long, size long, documents binary").repartition(tasks, "batch").checkpoint()
     blocks = (batches.agg(F.sum("size")).first()[0] or 0) // BLOCK_COUNTERS + 1
 
     sketches = batches.select("batch", "documents").mapInArrow(
@@ -53,10 +57,10 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame
 
     windows = batches.select("batch", "documents").join(shared, "batch").mapInArrow(
         partial(_repeated_windows, size=window_words, blocks=blocks),
-        "key long, other_key long, doc_id long, batch long, repeats boolean, places binary")
+        "key long, other_key long, doc_id long, batch long, place int, repeats binary")
     earlier = Window.partitionBy("key", "other_key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    repeats = windows.withColumn("first_id", F.min("doc_id").over(earlier)).where("repeats or first_id < doc_id")
-    places = repeats.select("batch", "places").groupBy("batch").applyInPandas(_join_places, "batch long, places binary")
+    repeats = windows.withColumn("first_id", F.min("doc_id").over(earlier)).where("first_id < doc_id or repeats is not null")
+    places = repeats.select("batch", "place", "repeats").groupBy("batch").applyInPandas(_join_places, "batch long, places binary")
 
     added = ("n_words", "n_removed")
     schema = T.StructType([field for field in docs.schema if field.name not in added]
@@ -124,22 +128,23 @@ def _counters(keys: np.ndarray, blocks: int) -> np.ndarray:
 
 
 def _pack(counters: np.ndarray) -> bytes:
-    """Ascending places in a block by their distances, equal bytes of all side by side so that they compress."""
-    return np.diff(counters, prepend=counters.dtype.type(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Ascending places in a block, as compressed distances with equal bytes of all side by side."""
+    steps = np.diff(counters, prepend=counters.dtype.type(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return len(counters).to_bytes(4, "little") + pa.compress(steps.tobytes(), "zstd", asbytes=True)
 
 
 def _unpack_counters(packed: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel(), dtype=np.uint32)
+    steps = pa.decompress(packed[4:], 4 * int.from_bytes(packed[:4], "little"), "zstd", asbytes=True)
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(steps, np.uint8).reshape(4, -1).T).view("<u4").ravel(), dtype=np.uint32)
 
 
 def _sketch(parts: Iterator[pa.RecordBatch], size: int, blocks: int) -> Iterator[pa.RecordBatch]:
-    """The counters of each batch, those that it raises twice or more given twice."""
+    """The counters that each batch raises, however often it does."""
     for part in parts:
         for batch, documents in zip(part["batch"], part["documents"]):
             _, words = _unpack(documents)
             for row, keys in enumerate(window_keys(words, size)[2]):
-                counters = np.sort(_counters(keys, blocks))
-                counters = counters[np.concatenate([[True, True], counters[2:] != counters[:-2]])[:len(counters)]]
+                counters = np.unique(_counters(keys, blocks))
                 block = counters // np.uint64(BLOCK_COUNTERS)
                 cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)] if len(block) else [0]
                 within = counters % np.uint64(BLOCK_COUNTERS)
@@ -154,12 +159,10 @@ def _merge(sketches: pd.DataFrame) -> pd.DataFrame:
     counts = np.zeros(BLOCK_COUNTERS, np.uint8)
     for packed in sketches["counters"]:
         counters = _unpack_counters(packed)
-        again = np.diff(counters, prepend=np.uint32(BLOCK_COUNTERS)) == 0
-        for once in (counters[~again], counters[again]):
-            counts[once] = np.minimum(counts[once] + 1, 2)
+        counts[counters] = np.minimum(counts[counters] + 1, 2)
 
     def reached(packed: bytes) -> bytes:
-        counters = np.unique(_unpack_counters(packed))
+        counters = _unpack_counters(packed)
         return _pack(counters[counts[counters] == 2])
 
     return sketches.assign(counters=sketches["counters"].map(reached))[["row", "block", "batch", "counters"]]
@@ -172,10 +175,16 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
+def _equal_neighbours(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row but the first equals the one before it."""
+    return np.logical_and.reduce([column[1:] == column[:-1] for column in columns])
+
+
 def _repeated_windows(parts: Iterator[pa.RecordBatch], size: int, blocks: int) -> Iterator[pa.RecordBatch]:
-    """One row for each window of a batch that the sketch shows twice, with its places in the first document.
+    """The windows of each batch that the sketch shows in several, as far as they are in their first document there.
 
-    One more row holds the places of such windows in later documents, which surely repeat.
+    One more row, with a key of its own, holds the places of all windows that surely repeat
+    one of an earlier document of the batch.
     """
     for part in parts:
         for batch, documents, shared in zip(part["batch"].to_pylist(), part["documents"], part["shared"].to_pylist()):
@@ -183,32 +192,39 @@ def _repeated_windows(parts: Iterator[pa.RecordBatch], size: int, blocks: int) -
             places, owners, keys = window_keys(words, size)
             named = rows["doc_id"].is_valid().to_numpy(zero_copy_only=False)[owners]
             ids = pc.fill_null(rows["doc_id"].cast(pa.int64()), 0).to_numpy()[owners]
+            common = named.copy()
             for row, row_keys in enumerate(keys):
                 known = [_unpack_counters(own["counters"]).astype(np.uint64) + np.uint64(own["block"] * BLOCK_COUNTERS)
                          for own in sorted((own for own in shared if own["row"] == row), key=lambda own: own["block"])]
-                named &= _among(_counters(row_keys, blocks), np.concatenate([np.empty(0, np.uint64), *known]))
-            places, ids, keys = places[named], ids[named], [own[named].view(np.int64) for own in keys]
+                common &= _among(_counters(row_keys, blocks), np.concatenate([np.empty(0, np.uint64), *known]))
+            # Windows that are neither common nor twice in the batch are unique.
+            order = np.argsort(keys[0])
+            twice = np.concatenate([[False], _equal_neighbours(keys[0][order]), [False]])
+            wanted = common.copy()
+            wanted[order[twice[1:] | twice[:-1]]] = True
+            wanted &= named
+            places, ids, common, keys = places[wanted], ids[wanted], common[wanted], [own[wanted].view(np.int64) for own in keys]
             if not len(places):
                 continue
-            order = np.lexsort((places, ids, keys[1], keys[0]))
-            places, ids, keys = places[order].astype("<i4"), ids[order], [own[order] for own in keys]
-            new = np.concatenate([[True], (np.diff(keys[0]) != 0) | (np.diff(keys[1]) != 0)])
+            order = np.lexsort((ids, keys[1], keys[0]))
+            places, ids, common, keys = places[order].astype("<i4"), ids[order], common[order], [own[order] for own in keys]
+            new = np.concatenate([[True], ~_equal_neighbours(*keys)])
             first = ids == ids[new][np.cumsum(new) - 1]
-            starts = np.flatnonzero(new[first])
-            ends = np.concatenate([starts, [first.sum()]]).astype(np.int32) * 4
-            windows = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(places[first])])
-            yield _window_rows(keys[0][new], keys[1][new], ids[new], batch, False, windows)
-            yield _window_rows([batch], [-1], [0], batch, True, pa.array([places[~first].tobytes()], pa.binary()))
+            sent = first & common
+            yield _window_rows(keys[0][sent], keys[1][sent], ids[sent], batch, places[sent], [None] * int(sent.sum()))
+            yield _window_rows([batch], [-1], [0], batch, [None], [places[~first].tobytes()])
 
 
-def _window_rows(keys, other_keys, ids, batch: int, repeats: bool, places: pa.Array) -> pa.RecordBatch:
+def _window_rows(keys, other_keys, ids, batch: int, places, repeats: list[bytes | None]) -> pa.RecordBatch:
     return pa.record_batch({
         "key": pa.array(keys, pa.int64()), "other_key": pa.array(other_keys, pa.int64()), "doc_id": pa.array(ids, pa.int64()),
-        "batch": pa.array(np.full(len(places), batch), pa.int64()), "repeats": pa.array(np.full(len(places), repeats)), "places": places})
+        "batch": pa.array(np.full(len(repeats), batch), pa.int64()), "place": pa.array(places, pa.int32()), "repeats": pa.array(repeats, pa.binary())})
 
 
 def _join_places(rows: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"batch": rows["batch"].iloc[:1], "places": [b"".join(rows["places"])]})
+    """All places of a batch where windows repeat earlier ones."""
+    single = rows["place"].dropna().to_numpy("<i4").tobytes()
+    return pd.DataFrame({"batch": rows["batch"].iloc[:1], "places": [b"".join([single, *rows["repeats"].dropna()])]})
 
 
 def _cut(parts: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
