@@ -12,11 +12,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vulnlake.session import checkpoint_root
+from vulnlake.llm.storage import stored
 
 # Text that is read, hashed and compared together; a longer document is a batch of its own.
 BATCH_BYTES = 8 << 20
@@ -44,49 +44,48 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame
     the others have an earlier one beside them; a passage thus costs one document's windows a
     batch, however often it is copied.
     """
-    checkpoint_root(docs.sparkSession)
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The texts keep their places from here on; only what is found out about them moves.
-    batches = docs.mapInArrow(_pack_documents, "batch long, size long, documents binary").repartition(tasks, "batch").checkpoint()
+    batches = stored(docs.mapInArrow(_pack_documents, "batch long, size long, documents binary"), "document-batches", "none")
     blocks = (batches.agg(F.sum("size")).first()[0] or 0) // BLOCK_COUNTERS + 1
+    batches = batches.select("batch", "documents")
 
-    sketches = batches.select("batch", "documents").mapInArrow(
-        partial(_sketch, size=window_words, blocks=blocks), "row int, block long, batch long, counters binary")
+    sketches = batches.mapInArrow(partial(_sketch, size=window_words, blocks=blocks), "row int, block long, batch long, counters binary")
     shared = sketches.groupBy("row", "block").applyInPandas(_merge, "row int, block long, batch long, counters binary")
     shared = shared.groupBy("batch").agg(F.collect_list(F.struct("row", "block", "counters")).alias("shared"))
 
-    windows = batches.select("batch", "documents").join(shared, "batch").mapInArrow(
-        partial(_repeated_windows, size=window_words, blocks=blocks),
-        "key long, other_key long, doc_id long, batch long, place int, repeats binary")
-    earlier = Window.partitionBy("key", "other_key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    repeats = windows.withColumn("first_id", F.min("doc_id").over(earlier)).where("first_id < doc_id or repeats is not null")
-    places = repeats.select("batch", "place", "repeats").groupBy("batch").applyInPandas(_join_places, "batch long, places binary")
+    # Both joins with the texts are of one kind, so the texts move once for both.
+    windows = batches.join(shared, "batch", "left").mapInArrow(
+        partial(_repeated_windows, size=window_words, blocks=blocks), "block long, batch long, windows binary")
+    places = (windows.groupBy("block").applyInPandas(_later_places, "batch long, places binary")
+              .groupBy("batch").agg(F.collect_list("places").alias("places")))
 
     added = ("n_words", "n_removed")
     schema = T.StructType([field for field in docs.schema if field.name not in added]
                           + [T.StructField(name, T.LongType()) for name in added])
-    return batches.select("batch", "documents").join(places, "batch", "left").select("documents", "places").mapInArrow(
-        partial(_cut, size=window_words), schema)
+    return batches.join(places, "batch", "left").mapInArrow(partial(_cut, size=window_words), schema)
 
 
 def _pack_documents(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of a task in batches of about ``BATCH_BYTES``, each one compressed value."""
     batch = TaskContext.get().partitionId() << 32
-    options = pa.ipc.IpcWriteOptions(compression="zstd")
     for part in parts:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(part["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         cuts = [0, *(np.flatnonzero(np.diff(sizes // BATCH_BYTES)) + 1).tolist(), part.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             if start < end:
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, part.schema, options=options) as writer:
-                    writer.write_batch(part.slice(start, end - start))
                 size = int(sizes[end - 1] - (sizes[start - 1] if start else 0))
                 yield pa.record_batch({"batch": pa.array([batch], pa.int64()), "size": pa.array([size], pa.int64()),
-                                       "documents": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+                                       "documents": pa.array([_packed_rows(part.slice(start, end - start))], pa.binary())})
                 batch += 1
 
 
+def _packed_rows(rows: pa.RecordBatch) -> bytes:
+    """All columns of some rows as one compressed value."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
 def _unpack(documents: pa.BinaryScalar) -> tuple[pa.RecordBatch, list[list[bytes]]]:
     """The documents of a batch and the words of each."""
     rows = pa.ipc.open_stream(documents.as_buffer()).read_next_batch()
@@ -180,11 +179,16 @@ def _equal_neighbours(*columns: np.ndarray) -> np.ndarray:
     return np.logical_and.reduce([column[1:] == column[:-1] for column in columns])
 
 
+def _equal_neighbours(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row but the first equals the one before it."""
+    return np.logical_and.reduce([column[1:] == column[:-1] for column in columns])
+
+
 def _repeated_windows(parts: Iterator[pa.RecordBatch], size: int, blocks: int) -> Iterator[pa.RecordBatch]:
     """The windows of each batch that the sketch shows in several, as far as they are in their first document there.
 
-    One more row, with a key of its own, holds the places of all windows that surely repeat
-    one of an earlier document of the batch.
+    They are dealt to blocks by their keys.  One more row, in a block of its own, has the
+    places of all windows that surely repeat one of an earlier document of the batch.
     """
     for part in parts:
         for batch, documents, shared in zip(part["batch"].to_pylist(), part["documents"], part["shared"].to_pylist()):
@@ -195,7 +199,7 @@ def _repeated_windows(parts: Iterator[pa.RecordBatch], size: int, blocks: int) -
             common = named.copy()
             for row, row_keys in enumerate(keys):
                 known = [_unpack_counters(own["counters"]).astype(np.uint64) + np.uint64(own["block"] * BLOCK_COUNTERS)
-                         for own in sorted((own for own in shared if own["row"] == row), key=lambda own: own["block"])]
+                         for own in sorted((own for own in shared or [] if own["row"] == row), key=lambda own: own["block"])]
                 common &= _among(_counters(row_keys, blocks), np.concatenate([np.empty(0, np.uint64), *known]))
             # Windows that are neither common nor twice in the batch are unique.
             order = np.argsort(keys[0])
@@ -203,28 +207,35 @@ def _repeated_windows(parts: Iterator[pa.RecordBatch], size: int, blocks: int) -
             wanted = common.copy()
             wanted[order[twice[1:] | twice[:-1]]] = True
             wanted &= named
-            places, ids, common, keys = places[wanted], ids[wanted], common[wanted], [own[wanted].view(np.int64) for own in keys]
-            if not len(places):
+            if not wanted.any():
                 continue
+            places, ids, common, keys = places[wanted].astype("<i4"), ids[wanted], common[wanted], [own[wanted] for own in keys]
             order = np.lexsort((ids, keys[1], keys[0]))
-            places, ids, common, keys = places[order].astype("<i4"), ids[order], common[order], [own[order] for own in keys]
+            places, ids, common, keys = places[order], ids[order], common[order], [own[order] for own in keys]
             new = np.concatenate([[True], ~_equal_neighbours(*keys)])
             first = ids == ids[new][np.cumsum(new) - 1]
-            sent = first & common
-            yield _window_rows(keys[0][sent], keys[1][sent], ids[sent], batch, places[sent], [None] * int(sent.sum()))
-            yield _window_rows([batch], [-1], [0], batch, [None], [places[~first].tobytes()])
-
-
-def _window_rows(keys, other_keys, ids, batch: int, places, repeats: list[bytes | None]) -> pa.RecordBatch:
-    return pa.record_batch({
-        "key": pa.array(keys, pa.int64()), "other_key": pa.array(other_keys, pa.int64()), "doc_id": pa.array(ids, pa.int64()),
-        "batch": pa.array(np.full(len(repeats), batch), pa.int64()), "place": pa.array(places, pa.int32()), "repeats": pa.array(repeats, pa.binary())})
-
-
-def _join_places(rows: pd.DataFrame) -> pd.DataFrame:
-    """All places of a batch where windows repeat earlier ones."""
-    single = rows["place"].dropna().to_numpy("<i4").tobytes()
-    return pd.DataFrame({"batch": rows["batch"].iloc[:1], "places": [b"".join([single, *rows["repeats"].dropna()])]})
+            sent = pa.record_batch([column[first & common] for column in (*keys, ids, places)], names=["key", "other_key", "doc_id", "place"])
+            block = (keys[0][first & common] >> np.uint64(40)) * np.uint64(blocks) >> np.uint64(24)
+            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)] if len(block) else [0]
+            own_block = -1 - batch
+            yield pa.record_batch({
+                "block": pa.array([*block[cuts[:-1]].tolist(), own_block], pa.int64()), "batch": pa.array([batch] * len(cuts), pa.int64()),
+                "windows": pa.array([*(_packed_rows(sent.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])), places[~first].tobytes()], pa.binary())})
+
+
+def _later_places(windows: pd.DataFrame) -> pd.DataFrame:
+    """The places in each batch of windows that a document with a smaller id has too."""
+    if windows["block"].iloc[0] < 0:
+        return windows[["batch", "windows"]].rename(columns={"windows": "places"})
+    parts = [pa.ipc.open_stream(packed).read_next_batch() for packed in windows["windows"]]
+    key, other_key, ids, places = (np.concatenate([part[name].to_numpy() for part in parts]) for name in parts[0].schema.names)
+    batches = np.repeat(np.arange(len(parts)), [part.num_rows for part in parts])
+    order = np.lexsort((ids, other_key, key))
+    new = np.concatenate([[True], ~_equal_neighbours(key[order], other_key[order])])
+    later = order[ids[order] > ids[order][new][np.cumsum(new) - 1]]
+    later = later[np.lexsort((places[later], batches[later]))]
+    cuts = np.searchsorted(batches[later], np.arange(len(parts) + 1))
+    return pd.DataFrame({"batch": windows["batch"], "places": [places[later[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]})
 
 
 def _cut(parts: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -232,7 +243,7 @@ def _cut(parts: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]
     for part in parts:
         for documents, places in zip(part["documents"], part["places"].to_pylist()):
             rows, words = _unpack(documents)
-            starts = np.frombuffer(places or b"", "<i4")
+            starts = np.frombuffer(b"".join(places or []), "<i4")
             total = sum(map(len, words))
             # Each window opens at its first word and closes behind its last one.
             depth = np.bincount(starts, minlength=total + 1) - np.bincount(starts + size, minlength=total + 1)
