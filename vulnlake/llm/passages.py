@@ -38,7 +38,7 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame
     Batches of documents first report which counters of a count-min sketch their windows
     raise.  The merged counters are never too low, so a window whose counters show less than
     two is in one batch only, where it is compared at once.  All others are grouped by
-    128-bit keys of their words.  The sketch is merged block by block, and each batch is told
+    96-bit keys of their words.  The sketch is merged block by block, and each batch is told
     only of its own counters, so no task holds more than a block however large the corpus is.
     Of equal windows in a batch only those of the first document are grouped further, since
     the others have an earlier one beside them; a passage thus costs one document's windows a
@@ -86,10 +86,12 @@ def _packed_rows(rows: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _unpack(documents: pa.BinaryScalar) -> tuple[pa.RecordBatch, list[list[bytes]]]:
-    """The documents of a batch and the words of each."""
-    rows = pa.ipc.open_stream(documents.as_buffer()).read_next_batch()
-    return rows, [(text or b"").split() for text in rows["text"].cast(pa.binary()).to_pylist()]
+def _unpack(rows: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(rows.as_buffer()).read_next_batch()
+
+
+def _words(rows: pa.RecordBatch) -> list[list[bytes]]:
+    return [(text or b"").split() for text in rows["text"].cast(pa.binary()).to_pylist()]
 
 
 def _mixed(keys: np.ndarray) -> np.ndarray:
@@ -141,8 +143,7 @@ def _sketch(parts: Iterator[pa.RecordBatch], size: int, blocks: int) -> Iterator
     """The counters that each batch raises, however often it does."""
     for part in parts:
         for batch, documents in zip(part["batch"], part["documents"]):
-            _, words = _unpack(documents)
-            for row, keys in enumerate(window_keys(words, size)[2]):
+            for row, keys in enumerate(window_keys(_words(_unpack(documents)), size)[2]):
                 counters = np.unique(_counters(keys, blocks))
                 block = counters // np.uint64(BLOCK_COUNTERS)
                 cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)] if len(block) else [0]
@@ -192,8 +193,8 @@ def _repeated_windows(parts: Iterator[pa.RecordBatch], size: int, blocks: int) -
     """
     for part in parts:
         for batch, documents, shared in zip(part["batch"].to_pylist(), part["documents"], part["shared"].to_pylist()):
-            rows, words = _unpack(documents)
-            places, owners, keys = window_keys(words, size)
+            rows = _unpack(documents)
+            places, owners, keys = window_keys(_words(rows), size)
             named = rows["doc_id"].is_valid().to_numpy(zero_copy_only=False)[owners]
             ids = pc.fill_null(rows["doc_id"].cast(pa.int64()), 0).to_numpy()[owners]
             common = named.copy()
@@ -214,7 +215,7 @@ def _repeated_windows(parts: Iterator[pa.RecordBatch], size: int, blocks: int) -
             places, ids, common, keys = places[order], ids[order], common[order], [own[order] for own in keys]
             new = np.concatenate([[True], ~_equal_neighbours(*keys)])
             first = ids == ids[new][np.cumsum(new) - 1]
-            sent = pa.record_batch([column[first & common] for column in (*keys, ids, places)], names=["key", "other_key", "doc_id", "place"])
+            sent = pa.record_batch([column[first & common] for column in (keys[0], keys[1].astype(np.uint32), ids, places)], names=["key", "other_key", "doc_id", "place"])
             block = (keys[0][first & common] >> np.uint64(40)) * np.uint64(blocks) >> np.uint64(24)
             cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)] if len(block) else [0]
             own_block = -1 - batch
@@ -242,7 +243,8 @@ def _cut(parts: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]
     """The documents of each batch without the words of the windows at the given places."""
     for part in parts:
         for documents, places in zip(part["documents"], part["places"].to_pylist()):
-            rows, words = _unpack(documents)
+            rows = _unpack(documents)
+            words = _words(rows)
             starts = np.frombuffer(b"".join(places or []), "<i4")
             total = sum(map(len, words))
             # Each window opens at its first word and closes behind its last one.
