@@ -8,7 +8,8 @@ from vulnlake.sources.reports import findings_all_results, read_scan_reports
 def test_only_one_whole_value_is_json(spark):
     cases = {'{"a": 1}': (True, True), ' \n{"a": [1, {}]} ': (True, True), "[1]": (True, False), "3": (True, False),
              "null": (True, False), '{"a": 1} junk': (False, False), '{"a": 1}, {}': (False, False), '{"a": ': (False, False),
-             "{'a': 1}": (False, False), "": (False, False), "plain": (False, False)}
+             "{'a': 1}": (False, False), '{"a":1}] junk': (False, False), '1, 2]': (False, False), '{"a": NaN}': (False, False), "1],[2": (False, False),
+             "": (False, False), "plain": (False, False)}
     rows = spark.createDataFrame([(text,) for text in cases], "body string")
     got = {r[0]: (r[1], r[2]) for r in rows.select("body", json_value("body").isNotNull(), is_json_object("body")).collect()}
     assert got == cases
