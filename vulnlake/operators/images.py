@@ -25,6 +25,7 @@ UNSCANNABLE_SUFFIXES = (".att", ".sig")
 # Package databases read from an image's final file table (apk, then dpkg).
 APK_DB = "lib/apk/db/installed"
 DPKG_DB = "var/lib/dpkg/status"
+PACKAGE_DBS = (APK_DB, DPKG_DB)
 
 
 def image_layers(layer_files: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def unsafe_archive_members(layer_files: DataFrame) -> DataFrame:
             .where(F.col("min_depth") < 0))
 
 
-def _applied_members(layer_files: DataFrame, paths: tuple[str, ...] | None = None) -> DataFrame:
+def applied_members(layer_files: DataFrame, paths: tuple[str, ...] | None = None) -> DataFrame:
     members = layer_files.where(F.col("kind").isin(*APPLIED_KINDS))
     if paths:
         # Every segment of a cleaned path is a segment of the raw path, so a
@@ -89,7 +90,7 @@ def overlay_rootfs(layer_files: DataFrame, paths: tuple[str, ...] | None = None)
     ordered (layer_pos, member_pos), so each map task already keeps only its
     newest member per path.
     """
-    members = _applied_members(layer_files, paths)
+    members = applied_members(layer_files, paths)
     best = F.max(F.struct("layer_pos", "member_pos", "kind", "size", "content")).alias("w")
     return (members.groupBy(*IMAGE, F.col("clean").alias("path")).agg(best)
             .select(*IMAGE, "path", "w.kind", "w.size", "w.layer_pos", "w.content"))
@@ -117,16 +118,21 @@ def rootfs_components(layer_files: DataFrame) -> DataFrame:
     version are skipped.  One row per distinct (image, ecosystem, name,
     version) with ``n``, the number of such records.
     """
-    dbs = overlay_rootfs(layer_files, (APK_DB, DPKG_DB)).where(F.col("content").isNotNull())
-    records = dbs.select(*IMAGE, "path", F.explode(F.split("content", RECORD_SEPARATOR)).alias("rec"))
+    return installed_packages(overlay_rootfs(layer_files, PACKAGE_DBS), *IMAGE)
+
+
+def installed_packages(databases: DataFrame, *keys: str) -> DataFrame:
+    """``rootfs_components`` of database files (``path, content``) that belong to the given keys."""
+    dbs = databases.where(F.col("content").isNotNull())
+    records = dbs.select(*keys, "path", F.explode(F.split("content", RECORD_SEPARATOR)).alias("rec"))
     rec = F.col("rec")
     is_apk = F.col("path") == APK_DB
     parsed = records.select(
-        *IMAGE,
+        *keys,
         F.when(is_apk, F.lit("alpine")).otherwise(F.lit("debian")).alias("ecosystem"),
         F.when(is_apk, _field(rec, "P:")).otherwise(_field(rec, "Package:")).alias("pkg_name"),
         F.when(is_apk, _field(rec, "V:")).otherwise(_field(rec, "Version:")).alias("installed_version"),
         (is_apk | _field(rec, "Status:").endswith(" installed")).alias("installed"))
     return (parsed.where(F.col("installed") & (F.col("pkg_name") != "") & (F.col("installed_version") != ""))
-            .groupBy(*IMAGE, "ecosystem", "pkg_name", "installed_version")
+            .groupBy(*keys, "ecosystem", "pkg_name", "installed_version")
             .agg(F.count(F.lit(1)).alias("n")))
