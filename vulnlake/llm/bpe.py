@@ -20,9 +20,10 @@ WORDS = regex.compile(
     rf"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+""")
 # The same text cut only at white space; every such chunk is a run of whole words.
 CHUNKS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-# Chunks whose ids a worker remembers, and texts that it encodes together.
-REMEMBERED_CHUNKS = 500_000
-SLICE_TEXTS = 500
+# Chunks and pairs of tokens that a worker remembers, and characters that it encodes together.
+REMEMBERED_CHUNKS = 400_000
+REMEMBERED_PAIRS = 500_000
+SLICE_CHARACTERS = 1_000_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -112,6 +113,8 @@ class BytePairEncoder:
         chunks = [[CHUNKS.findall(part) if k % 2 == 0 else part for k, part in enumerate(text)] for text in parts]
         if len(self.known) > REMEMBERED_CHUNKS:
             self.known.clear()
+        if len(self.follows) > REMEMBERED_PAIRS:
+            self.follows.clear()
         new = set().union(*(part for text in chunks for part in text[::2])).difference(self.known)
         words = {chunk: [word.encode() for word in WORDS.findall(chunk)] for chunk in new}
         ids = self.encode_words(word for chunk in words.values() for word in chunk)
@@ -132,6 +135,12 @@ def byte_pair_encoder(definition: str) -> BytePairEncoder:
     return BytePairEncoder(definition)
 
 
+def _encoded(encoder: BytePairEncoder, texts: pd.Series) -> list[bytes]:
+    """Ids of each text; only the words of some texts are held at once."""
+    part = texts.fillna("").str.len().cumsum() // SLICE_CHARACTERS
+    return [ids for _, some in texts.groupby(part) for ids in encoder.encode([text or "" for text in some])]
+
+
 def with_token_ids(docs: DataFrame, tokenizer_path: str, column: str = "token_ids") -> DataFrame:
     """Add the ids of each whole text, packed as little-endian unsigned 32-bit integers.
 
@@ -143,13 +152,28 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, column: str = "token_id
     def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = byte_pair_encoder(definition.value)
         for batch in texts:
-            # The words of a slice are held at once, not those of the whole batch.
-            slices = (batch.iloc[k:k + SLICE_TEXTS] for k in range(0, len(batch), SLICE_TEXTS))
-            yield pd.Series([ids for part in slices for ids in encoder.encode([text or "" for text in part])], dtype=object)
+            yield pd.Series(_encoded(encoder, batch), dtype=object)
 
     return docs.withColumn(column, encoded("text"))
 
 
+def with_round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Add ``round_trip``, a struct of the packed ids of each text and the text decoded from them.
+
+    The same as ``with_token_ids`` and then ``with_decoded_text``, with one encoder a task.
+    """
+    definition = _definition(docs, tokenizer_path)
+
+    @F.pandas_udf("struct<token_ids: binary, decoded: string>")
+    def round_trip(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = byte_pair_encoder(definition.value)
+        for batch in texts:
+            ids = _encoded(encoder, batch)
+            yield pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(encoder.decode, ids), dtype=object)})
+
+    return docs.withColumn("round_trip", round_trip("text"))
+
+
 def with_decoded_text(tokens: DataFrame, tokenizer_path: str, column: str = "decoded") -> DataFrame:
     """Add the text of the packed ids in ``token_ids``; null ids give null."""
     definition = _definition(tokens, tokenizer_path)

@@ -56,9 +56,8 @@ def find_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count and digests of each document's ids and of the text decoded from them."""
-    vocabulary = tokenizer_file("byte_bpe_50k.json")
-    tokens = bpe.with_token_ids(_table(spark, sf_dir, "documents").select("doc_id", "text"), vocabulary).drop("text")
-    return bpe.with_decoded_text(tokens, vocabulary).select(
+    docs = bpe.with_round_trip(_table(spark, sf_dir, "documents").select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json"))
+    return docs.select("doc_id", "round_trip.*").select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
