@@ -60,6 +60,29 @@ def update_scans(scans: DataFrame, vulns: DataFrame, scan_updates: DataFrame, fi
     return {"scans": new_scans, "vulnerabilities": kept.select(*VULNERABILITIES_SCHEMA.names).unionByName(fresh)}
 
 
+def newest_updates(scan_updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Scan and finding updates, as ``update_scans`` takes them, from a log of corrected scans.
+
+    Each row of the log (``update_id, scan_id``, the scan's fields and ``findings``, its
+    full new list) replaces all that earlier ones said of the scan, so only the one with the
+    highest ``update_id`` counts.  Finding fields that the log does not have are empty.
+    """
+    last = scan_updates.groupBy("scan_id").agg(
+        F.max_by(F.struct(*SCAN_UPDATE_FIELDS, "findings"), "update_id").alias("last")).select("scan_id", "last.*")
+    findings = last.select("scan_id", F.posexplode("findings").alias("finding_pos", "finding"))
+    given = set(scan_updates.schema["findings"].dataType.elementType.names)
+
+    def empty(kind: T.DataType):
+        if isinstance(kind, T.StringType):
+            return F.lit("")
+        if isinstance(kind, T.ArrayType):
+            return F.array().cast(kind)
+        return F.create_map().cast(kind) if isinstance(kind, T.MapType) else F.lit(None).cast(kind)
+
+    return last.select(F.col("scan_id").alias("id"), *SCAN_UPDATE_FIELDS), findings.select("scan_id", "finding_pos", *(
+        (F.col("finding")[name] if name in given else empty(VULNERABILITIES_SCHEMA[name].dataType)).alias(name) for name in FINDING_VALUE_FIELDS))
+
+
 def evolve_frame(df: DataFrame | None, name: str) -> tuple[DataFrame | None, list[str], list[str]]:
     """A table brought to its current columns: (frame, added columns, columns not carried).
 

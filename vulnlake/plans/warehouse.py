@@ -152,6 +152,17 @@ def apply_scan_updates(spark: SparkSession, root: str, scan_updates: DataFrame,
                     F.coalesce("findings_after", F.lit(0)).alias("findings_after")))
 
 
+def update_scans(spark: SparkSession, folder: str, root: str | None = None, updated_at: dt.datetime | None = None) -> DataFrame:
+    """Correct the stored scans by the logged updates and return the scans that changed.
+
+    The tables of ``folder`` are first brought into the warehouse at ``root``, by default a
+    new one.  An update of an unknown scan is an error, and nothing is changed.
+    """
+    root = root or scratch_path(spark, "warehouse")
+    evolve_warehouse(spark, folder, root)
+    return apply_scan_updates(spark, root, *changes.newest_updates(tables.load(spark, folder, "scan_updates")), updated_at)
+
+
 def convert_json_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The findings table's JSON-text layout: per id, the six JSON columns and the two layer fields."""
     vulns = tables.load(spark, folder, "vulnerabilities")
