@@ -31,6 +31,7 @@ CASES = [
     ("flavor_switch_effects", jobs.flavor_switch_effects, jobs.FLAVOR_SWITCH_EFFECTS_SQL),
     ("library_upgrade_plan", jobs.library_upgrade_plan, jobs.LIBRARY_UPGRADE_PLAN_SQL),
     ("monthly_fleet_posture", jobs.monthly_fleet_posture, jobs.MONTHLY_FLEET_POSTURE_SQL),
+    ("recheck_findings", jobs.recheck_findings, jobs.RECHECK_FINDINGS_SQL),
 ]
 
 

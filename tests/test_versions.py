@@ -12,6 +12,7 @@ CASES = [
     ("versions_to_scan", jobs.versions_to_scan, jobs.VERSIONS_TO_SCAN_SQL),
     ("rank_versions", jobs.rank_versions, jobs.RANK_VERSIONS_SQL),
     ("oldest_versions", jobs.oldest_versions, jobs.OLDEST_VERSIONS_SQL),
+    ("registry_scan_coverage", jobs.registry_scan_coverage, jobs.REGISTRY_SCAN_COVERAGE_SQL),
 ]
 
 SCHEMA = "listing_id long, name string, pos int, version_id long, created_at timestamp, tags array<string>"

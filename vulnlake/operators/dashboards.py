@@ -192,3 +192,16 @@ def severity_reports(packages: DataFrame, scans: DataFrame, vulns: DataFrame) ->
     return (pk.join(per_pkg, "package_id", "left")
             .select("package_id", "package_name", "tag",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in SEVERITY_BUCKETS]))
+
+
+def fleet_state(packages: DataFrame, scans: DataFrame, vulns: DataFrame) -> DataFrame:
+    """Runs, and high and critical findings of the newest run (``package_id``) and of all, per short name and flavor.
+
+    Runs without scans count with zeros.
+    """
+    counted = with_flavor(packages).select("id", "package_name", "tag_category").join(
+        _high_critical_per_package(scans, vulns).withColumnRenamed("package_id", "id"), "id", "left").fillna(0, ["high", "critical"])
+    newest = F.max_by(F.struct("high", "critical"), "id")
+    return counted.groupBy("package_name", "tag_category").agg(
+        F.count("*").alias("runs"), F.max("id").alias("package_id"), newest["high"].alias("newest_high"), newest["critical"].alias("newest_critical"),
+        F.sum("high").alias("all_high"), F.sum("critical").alias("all_critical"))

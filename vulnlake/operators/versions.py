@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.flavors import short_name
 from ..functions.versions import semver_canonical, semver_key
+from .images import UNSCANNABLE_SUFFIXES
 
 INVALID_VERSION = "invalid version"
 TOO_FEW_VERSIONS = "too few versions"
@@ -116,3 +118,19 @@ def oldest_versions(versions: DataFrame, n: int, exclude: int = 2) -> DataFrame:
               .select("name", F.col("rank").cast("int").alias("rank"), "version",
                       F.lit(None).cast("string").alias("error")))
     return oldest.unionByName(errors)
+
+
+def registry_scan_coverage(versions: DataFrame, packages: DataFrame, scans: DataFrame) -> DataFrame:
+    """How often each tag of the newest listings was stored, and when it was last scanned.
+
+    Signatures and attestations are no versions to scan.  A stored run belongs to the tag that
+    is spelled as its own, under any path or repository; tags never stored have no runs.
+    """
+    tags = newest_listing_rows(versions).select("name", "pos", F.explode("tags").alias("tag")).where("tag is not null")
+    for suffix in UNSCANNABLE_SUFFIXES:
+        tags = tags.where(~F.col("tag").endswith(suffix))
+    listed = tags.groupBy("name", "tag").agg(F.min("pos").alias("pos"))
+    last = scans.groupBy(F.col("package_id").alias("id")).agg(F.max("created_at").alias("last_scan"))
+    runs = (packages.select("id", short_name("name").alias("name"), "tag").join(last, "id", "left")
+            .groupBy("name", "tag").agg(F.count("*").alias("runs"), F.max("last_scan").alias("last_scan")))
+    return listed.join(runs, ["name", "tag"], "left").select("name", "tag", "pos", F.coalesce("runs", F.lit(0)).alias("runs"), "last_scan")

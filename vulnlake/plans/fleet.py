@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import tables
 from ..operators import fleet as ops
+from ..operators import rechecks
 from ..session import scratch_path
-from .components import version_key_sql
+from .components import SEVERITY_NAME_SQL, SEVERITY_RANK_SQL, matches_cte, version_key_sql
 from .dashboards import LATEST_IDS_CTE, UTC_DATE_SQL
 
 
@@ -418,3 +419,32 @@ UNION ALL
 SELECT 'vulnerabilities', CAST(count(*) AS BIGINT), CAST(count(DISTINCT scan_id) AS BIGINT)
 FROM vulnerabilities WHERE scan_id NOT IN (SELECT id FROM scans)
 """
+
+
+def recheck_findings(spark: SparkSession, folder: str) -> DataFrame:
+    return rechecks.recheck_findings(*_load(spark, folder, "packages", "scans", "vulnerabilities", "advisories"))
+
+
+RECHECK_FINDINGS_SQL = "WITH " + NEWEST_FINDINGS_CTE + """,
+held AS (SELECT DISTINCT package_name, tag_category, type AS ecosystem, pkg_name, installed_version, vulnerability_id FROM nfind),
+libraries AS (SELECT DISTINCT package_name, tag_category, ecosystem, pkg_name, installed_version FROM held),
+""" + matches_cte("libraries", "package_name, tag_category, ecosystem") + f""",
+matched AS (
+  SELECT package_name, tag_category, ecosystem, pkg_name, installed_version, vulnerability_id,
+         {SEVERITY_NAME_SQL.format(r=SEVERITY_RANK_SQL)} AS severity,
+         coalesce(max(fixed) FILTER (WHERE fk = lowest), '') AS fixed_version
+  FROM (SELECT *, min(fk) OVER (PARTITION BY package_name, tag_category, ecosystem, pkg_name, installed_version, vulnerability_id) AS lowest
+        FROM matches) GROUP BY ALL
+),
+known AS (
+  SELECT ecosystem, pkg_name, vulnerability_id FROM adv
+  GROUP BY ALL HAVING bool_and((introduced IS NULL OR ik IS NOT NULL) AND (fixed IS NULL OR fk IS NOT NULL))
+)
+SELECT package_name, tag_category, ecosystem AS type, pkg_name, installed_version, vulnerability_id, 'new' AS change, severity, fixed_version
+FROM matched ANTI JOIN held USING (package_name, tag_category, ecosystem, pkg_name, installed_version, vulnerability_id)
+UNION ALL
+SELECT package_name, tag_category, ecosystem, pkg_name, installed_version, vulnerability_id, 'gone', NULL, NULL
+FROM held SEMI JOIN known USING (ecosystem, pkg_name, vulnerability_id)
+ANTI JOIN matched USING (package_name, tag_category, ecosystem, pkg_name, installed_version, vulnerability_id)
+WHERE {version_key_sql('installed_version')} IS NOT NULL
+"""

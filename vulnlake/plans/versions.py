@@ -111,3 +111,20 @@ SELECT name, rank, version, NULL FROM (
   FROM k JOIN per USING (name) WHERE n_invalid = 0 AND n_versions >= {OLDEST_N})
 WHERE rank <= {OLDEST_N - OLDEST_EXCLUDE}
 """
+
+
+def registry_scan_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.registry_scan_coverage(*tables.load_many(spark, folder, "package_versions", "packages", "scans"))
+
+
+REGISTRY_SCAN_COVERAGE_SQL = "WITH " + NEWEST_ROWS_CTE + """,
+tag_rows AS (SELECT name, pos, unnest(tags) AS tag FROM newest),
+listed AS (
+  SELECT name, tag, min(pos) AS pos FROM tag_rows
+  WHERE tag IS NOT NULL AND NOT ends_with(tag, '.sig') AND NOT ends_with(tag, '.att') GROUP BY name, tag
+)
+SELECT l.name, l.tag, l.pos, count(DISTINCT p.id) AS runs, max(s.created_at) AS last_scan
+FROM listed l LEFT JOIN packages p ON split_part(p.name, '/', -1) = l.name AND p.tag = l.tag
+LEFT JOIN scans s ON s.package_id = p.id
+GROUP BY l.name, l.tag, l.pos
+"""
