@@ -44,5 +44,12 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
         best = [k for k in np.lexsort((np.arange(300), -scores)) if k != query][:10]
         found = sorted((row["rank"], row["vec_id"], row["score"]) for row in rows if row["query_id"] == query)
         assert found == [(rank, k, scores[k]) for rank, k in enumerate(best, 1)]
+    # Large values are scored exactly too, and what no long can hold counts as the largest.
+    large = [(1, [2 ** 31 + 1, 1]), (2, [2 ** 31, 3]), (3, [-2 ** 31, 0]), (4, [2 ** 62, 2 ** 62]), (5, [2 ** 62, 5]), (6, [0, 0])]
+    sizes = {query: spark.createDataFrame(large[:query], "vec_id long, components array<long>") for query in (3, 6)}
+    assert [(row["vec_id"], row["score"]) for row in topk.top_k(sizes[3], sizes[3].where("vec_id = 1")).orderBy("rank").collect()] == [
+        (2, 2 ** 62 + 2 ** 31 + 3), (3, -2 ** 62 - 2 ** 31)]
+    assert [(row["vec_id"], row["score"]) for row in topk.top_k(sizes[6], sizes[6].where("vec_id = 4")).orderBy("rank").collect()] == [
+        (1, 2 ** 63 - 1), (2, 2 ** 63 - 1), (5, 2 ** 63 - 1), (6, 0), (3, -2 ** 63 + 1)]
     few = topk.top_k(frame.where("vec_id < 3"), frame.where("vec_id < 1"), 10)
     assert few.count() == 2 and topk.top_k(frame.where("false"), frame, 10).count() == 0

@@ -19,7 +19,8 @@ STEP_QUERIES = 128
 # Postings are left unread once so few vectors a query can still be among the best.
 RESCORED_SHARE = 0.02
 # Whole numbers up to here are exact in double precision.
-EXACT = 2.0 ** 53
+EXACT = 2 ** 53
+LONGEST = 2 ** 63 - 1
 
 
 class ImpactIndex:
@@ -62,6 +63,14 @@ class ImpactIndex:
                 yield members, self.vectors[members] @ query
 
 
+def _large_scores(vectors: np.ndarray, queries: np.ndarray, bound: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Exact scores of all rows for each query, for components too large for double precision."""
+    if bound > LONGEST:
+        vectors, queries = vectors.astype(object), queries.astype(object)
+    for query in queries:
+        yield np.arange(len(vectors)), np.clip(vectors @ query, -LONGEST, LONGEST).astype(np.int64)
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` best vectors of each query by inner product.
 
@@ -69,6 +78,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     query's own id is no candidate; ties go to the smaller id.  Rows with a null id, a
     null array or a null component take no part; shorter arrays count as ended by zeros.
     Rows that repeat an id are candidates like others; of such queries one is asked.
+    Scores are exact; one that is too large for a long counts as the largest long.
 
     Vectors are dealt to blocks and queries to batches by a hash, and every batch meets
     every block in a task of its own.  A task returns its best ``k`` per query only, so
@@ -87,17 +97,21 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     def search(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("vec_id", kind="stable")
         width = max(map(len, part["components"]))
-        values = np.zeros((len(part), width))
+        values = np.zeros((len(part), width), dtype=np.int64)
         for row, components in zip(values, part["components"]):
             row[:len(components)] = components
-        if width * float(np.abs(values).max(initial=0)) ** 2 >= EXACT:
-            raise ValueError("components are too large for exact scores")
+        bound = width * max(int(values.max(initial=0)), -int(values.min(initial=0))) ** 2
         asked, ids = part["is_query"].to_numpy(), part["vec_id"].to_numpy()
         found = []
         own_ids = ids[~asked]
         # One more than asked for, and one for each repetition, since a query may find itself.
         spare = int(np.unique(own_ids, return_counts=True)[1].max(initial=1))
-        for query_id, (members, scores) in zip(ids[asked], ImpactIndex(values[~asked]).search(values[asked], k + spare)):
+        if bound < EXACT:
+            values = values.astype(float)
+            results = ImpactIndex(values[~asked]).search(values[asked], k + spare)
+        else:
+            results = _large_scores(values[~asked], values[asked], bound)
+        for query_id, (members, scores) in zip(ids[asked], results):
             others = own_ids[members] != query_id
             members, scores = own_ids[members][others], scores[others]
             best = np.lexsort((members, -scores))[:k]
