@@ -36,8 +36,8 @@ COMPRESSED_BASE64 = re.compile(r"H4sI|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r]")
 COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
 
 # Decompressed text is scanned in windows, so that a small text which expands
-# without end needs no more memory than this.  Neighbours share an overlap, and a
-# secret is only missed where it is longer than that.
+# without end needs no more memory than this.  Neighbours share an overlap, so that one
+# of them holds enough of each secret to match; its place is that of the whole data.
 WINDOW_CHARS = 4_000_000
 OVERLAP_CHARS = 100_000
 # Base64 characters of compressed data that are decoded at a time, a multiple of four.
@@ -102,8 +102,6 @@ def _unescaped(text: str, runs: re.Pattern, decode: Callable[[str], list[tuple[s
     parts, inner_at, outer_at, inner, outer = [], [0], [0], 0, 0
     for run in runs.finditer(text):
         chars = decode(run[0])
-        if not chars:
-            continue
         parts.append(text[outer:run.start()])
         inner, outer = inner + run.start() - outer, run.start()
         for char, width in chars:
@@ -129,18 +127,18 @@ def _unescaped(text: str, runs: re.Pattern, decode: Callable[[str], list[tuple[s
 
 
 def _percent_chars(run: str) -> list[tuple[str, int]]:
-    try:
-        return [(char, 3 * len(char.encode())) for char in bytes.fromhex(run.replace("%", "")).decode()]
-    except UnicodeDecodeError:
-        return []
+    """Decoded characters with the width of their escapes; a byte that is no text counts as one."""
+    text = bytes.fromhex(run.replace("%", "")).decode("utf-8", "surrogateescape")
+    return [(_valid(char), 3 * len(char.encode("utf-8", "surrogateescape"))) for char in text]
 
 
 def _unicode_chars(run: str) -> list[tuple[str, int]]:
-    data = bytes.fromhex(run.replace("\\u", ""))
-    try:
-        return [(char, 6 * (len(char.encode("utf-16-be")) // 2)) for char in data.decode("utf-16-be")]
-    except UnicodeDecodeError:
-        return []
+    text = bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "surrogatepass")
+    return [(_valid(char), 6 * (1 + (char > "\uffff"))) for char in text]
+
+
+def _valid(char: str) -> str:
+    return "\ufffd" if "\ud800" <= char <= "\udfff" else char
 
 
 def _base64_bytes(body: str) -> bytes:
@@ -213,7 +211,8 @@ def with_secrets(docs: DataFrame) -> DataFrame:
     """Add ``plain`` and ``spans``: places of open secrets, and of all with the nested ones.
 
     Places count code points, ends exclusive; kinds are positions in ``KINDS``.  A
-    null text counts as empty.  Every row is kept, repeated ones too.
+    null text counts as empty.  Every row is kept, repeated ones too; columns that had these
+    names are replaced.
     """
 
     @F.pandas_udf(f"struct<plain: {SPANS}, spans: {SPANS}>")
@@ -225,7 +224,8 @@ def with_secrets(docs: DataFrame) -> DataFrame:
         return pd.DataFrame([(rows(plain), rows(all_spans(text, plain))) for text, plain in found],
                             columns=["plain", "spans"])
 
-    return docs.withColumn("_secrets", scan("text")).select("*", "_secrets.plain", "_secrets.spans").drop("_secrets")
+    return (docs.withColumn("_secrets", scan("text"))
+            .withColumns({"plain": F.col("_secrets.plain"), "spans": F.col("_secrets.spans")}).drop("_secrets"))
 
 
 def redact_text(text: str) -> str:
