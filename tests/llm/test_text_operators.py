@@ -2,6 +2,7 @@ import base64
 import gzip
 import hashlib
 import os
+import time
 import urllib.parse
 import zlib
 
@@ -255,3 +256,46 @@ def test_digits_and_symbols_may_stand_for_letters_of_a_term():
         assert weights == [pytest.approx(0.8 * (2.0 if word.endswith("norfa") or word == "sn0rfa" else 3.0))]
     assert model.terms("a grumblewit2snorfa! b2b") == [("grumblewit", 3.0), ("snorfa", 2.0)]
     assert model.terms("route66 user@host 3rd gr8") == []
+
+
+def test_articles_in_any_language_come_out_whole():
+    # Sentences made up for the test, each after a line that is all link.
+    for text in ("Вчера вечером жители города собрались на площади, чтобы обсудить новый проект моста через реку.",
+                 "Wczoraj wieczorem mieszkańcy miasta zebrali się na placu, żeby omówić projekt nowego mostu.",
+                 "昨天晚上，城里的居民聚集在广场上，讨论在河上修建一座新桥的计划，许多人表示支持。"):
+        page = f'<nav><a href="/">Home</a></nav><article><h1>1</h1><p><a href="/a">A. Author</a></p><p>{text}</p></article>'
+        assert html.main_text(page) == f"1\nA. Author\n{text}"
+        assert html.main_text(f'<div><a href="/">Home</a></div><p>{text}</p>') == text
+
+
+def test_an_article_keeps_its_tables_code_and_linked_paragraphs():
+    page = ('<article><p><a href="s">Source</a></p><table><tr><td>1<td><a href="x">two</a></table><pre>x = 1</pre><p><a href="y">All of it</a></p>'
+            '<ul><li><a href="/1">Home</a><li><a href="/2">News</a></ul><div><a>One</a> <a>Two</a> <a>Three</a></div><p>End.</p></article>')
+    assert html.main_text(page) == "Source\n1\ntwo\nx = 1\nAll of it\nEnd."
+    # Words in the value of an attribute say nothing, and quotes count in values only.
+    assert html.main_text('<article><p title="a hidden place > here">Text</p><p class=x">More</p></article>') == "Text\nMore"
+
+
+@pytest.mark.parametrize("part", ["<p ", "</q>", "<p a=\">\" ", "<a b=' x=\" ", "<div class=ad><article>x", "<script></script ", "<!", "<b><div><i></b>", "<ul><li>"])
+def test_broken_markup_takes_time_in_proportion(part):
+    began = time.process_time()
+    html.main_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - began < 10
+
+
+def test_secrets_beside_invalid_bytes_are_found():
+    secret = 'token = "04dbebab91ab85687d33eeaa"'  # made up for the test
+    escaped = "".join(f"%{byte:02x}" for byte in secret.encode())
+    coded = "".join(f"\\u{ord(char):04x}" for char in secret)
+    for run, width in ((f"%ff%c3{escaped}%e4%b8", 3), (f"\\ud800{coded}\\ude00\\ud83d", 6)):
+        start = 2 * 3 if width == 3 else 6
+        assert secrets.all_spans(f"é {run}")[0] == (2 + start, 0, 2 + start + width * (len(secret) - 1))
+
+
+def test_secrets_longer_than_a_window_are_found(monkeypatch):
+    monkeypatch.setattr(secrets, "WINDOW_CHARS", 300)
+    monkeypatch.setattr(secrets, "OVERLAP_CHARS", 100)
+    for before in range(0, 900, 7):
+        text = "- " * before + "password=" + "Z" * 700 + " -" * 200  # made up for the test
+        packed = base64.b64encode(zlib.compress(text.encode())).decode()
+        assert (0, 0, len(packed)) in secrets.all_spans(packed)
