@@ -188,6 +188,13 @@ def test_similar_lines_of_all_lengths_are_found(spark):
     assert similar > 200 and found >= 0.98 * similar
 
 
+def test_lines_that_share_only_frequent_words_are_not_compared(spark):
+    rng = np.random.default_rng(3)
+    unlike = [["".join(rng.choice(list("abcdeinorst"), 9)) for _ in range(40)] for _ in range(60)]
+    docs = documents(spark, [" ".join([*words[:20], "and", "so", "to", "us", *words[20:]]) for words in unlike])
+    assert lines._shared_keys(lines._distinct_lines(lines._lines(docs))).count() == 0
+
+
 def test_main_text_of_pages(spark):
     page = """<html><head><title>T</title><script>var a="</p><p>no";</script></head><body class="page">
         <nav><ul><li><a href="/">Home</a></li></ul></nav><div class="ad">Buy this now</div>
