@@ -9,9 +9,11 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vulnlake.llm import bpe, html, lines, packing, secrets, simhash, toxicity, warc
+from vulnlake.llm.storage import stored
 from vulnlake.session import scratch_path
 
 SCHEMA = "doc_id long, text string, source string, line_key string"
@@ -188,6 +190,31 @@ def test_similar_lines_of_all_lengths_are_found(spark):
     assert similar > 200 and found >= 0.98 * similar
 
 
+def test_lines_with_mostly_other_words_are_ruled_out_by_their_marks(spark):
+    words = [f"word{k}" for k in range(100, 180)]
+    rows = [(k, " ".join(words[k:k + 40])) for k in (0, 10, 30)]
+    texts = spark.createDataFrame(rows, "line_key long, line string")
+    # Equal fingerprints leave the decision to the words.
+    prints = lines._fingerprints(texts).join(texts, "line_key").selectExpr(
+        "*", "length(line) as chars", "40 as n_words", "cast(null as string) as short").withColumn("simhash", F.lit(0).cast("long"))
+    pairs = lines._ends(prints, "a").crossJoin(lines._ends(prints, "b")).where("a < b").where(lines._near())
+    assert sorted((row["a"], row["b"]) for row in pairs.collect()) == [(0, 10), (10, 30)]
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "shuffle_" in name}
+
+    before = shuffle_files()
+    table = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    until = time.time() + 20
+    while shuffle_files() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert {row["count"] for row in table.collect()} == {142, 143}
+
+
 def test_lines_that_share_only_frequent_words_are_not_compared(spark):
     rng = np.random.default_rng(3)
     unlike = [["".join(rng.choice(list("abcdeinorst"), 9)) for _ in range(40)] for _ in range(60)]
